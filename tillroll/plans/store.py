@@ -2,36 +2,31 @@
 
 Each table lives under ``<root>/<table>/``. Replaced tables (dimensions,
 summaries, staging) are written as a new ``version=<n>`` folder; facts are
-appended as a new ``load=<n>`` folder. Nothing is visible until a row naming
-the version is appended to ``<root>/_commits``, so a job that dies half-way
+appended as a new ``load=<n>`` folder. Nothing is visible until a marker naming
+the version is added to ``<root>/_commits``, so a job that dies half-way
 leaves the previous state readable, and a retry of the same version overwrites
 its own partial output. This assumes one writer at a time.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.schemas import WAREHOUSE_TABLES
 
-COMMITS = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("kind", T.StringType()),  # snapshot | append | truncate
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
-
 APPEND_TABLES = {"fact_sales"}
 
 
 class Warehouse:
-    """The seven warehouse tables (plus run logs) below one root folder."""
+    """The seven warehouse tables (plus run logs) below one root folder.
+
+    The commit log is a folder of empty marker files named
+    ``<sequence>.<table>.<kind>.<version>``; creating a file is atomic on the
+    file systems a cluster shares (HDFS, object stores with atomic create), and
+    listing the folder gives the whole log without running a Spark job.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType] | None = None):
         self.spark = spark
@@ -39,40 +34,49 @@ class Warehouse:
         self.schemas = dict(WAREHOUSE_TABLES)
         if schemas:
             self.schemas.update(schemas)
+        self._entries: list[tuple[int, str, str, int]] | None = None
 
     # -- commit log -------------------------------------------------------
-    def _commit_log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMITS).parquet(f"{self.root}/_commits")
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], COMMITS)
-            raise
+    def _log_dir(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs, path
+
+    def _log(self) -> list[tuple[int, str, str, int]]:
+        if self._entries is None:
+            fs, path = self._log_dir()
+            entries = []
+            if fs.exists(path):
+                for status in fs.listStatus(path):
+                    parts = status.getPath().getName().split(".")
+                    if len(parts) == 4 and parts[0].isdigit():
+                        entries.append((int(parts[0]), parts[1], parts[2], int(parts[3])))
+            self._entries = sorted(entries)
+        return self._entries
 
     def _state(self, table: str) -> dict:
-        row = (
-            self._commit_log()
-            .where(F.col("table_name") == table)
-            .agg(
-                F.max("version").alias("latest"),
-                F.max(F.when(F.col("kind") == "truncate", F.col("version"))).alias("truncated"),
-                F.max(F.when(F.col("kind") == "snapshot", F.col("version"))).alias("snapshot"),
-                F.max(F.when(F.col("kind") == "append", F.col("version"))).alias("appended"),
-            )
-            .first()
-        )
+        rows = [e for e in self._log() if e[1] == table]
+
+        def top(kind=None):
+            vs = [v for _, _, k, v in rows if kind is None or k == kind]
+            return max(vs) if vs else None
+
         return {
-            "latest": row["latest"],
-            "truncated": row["truncated"],
-            "snapshot": row["snapshot"],
-            "appended": row["appended"],
+            "latest": top(),
+            "truncated": top("truncate"),
+            "snapshot": top("snapshot"),
+            "appended": top("append"),
         }
 
     def _commit(self, table: str, version: int, kind: str) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(table, int(version), kind, now)], COMMITS).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.root}/_commits")
+        log = self._log()
+        seq = (log[-1][0] if log else 0) + 1
+        fs, path = self._log_dir()
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(path, f"{seq:012d}.{table}.{kind}.{int(version)}")
+        fs.create(marker, False).close()
+        log.append((seq, table, kind, int(version)))
 
     def exists(self, table: str) -> bool:
         return self._state(table)["latest"] is not None
@@ -119,7 +123,8 @@ class Warehouse:
         return version
 
     def truncate(self, table: str) -> None:
-        """Empty a table; its keys restart at 1 on the next load."""
+        """Empty a table in one step, without writing data files; its keys
+        restart at 1 on the next load."""
         version = (self._state(table)["latest"] or 0) + 1
         self._commit(table, version, "truncate")
 

@@ -186,10 +186,11 @@ def load_warehouse(
     Returns the fact table.
     """
     wh = Warehouse(spark, root, schemas=_run_log_schemas(spark, inputs, start, end))
-    for table in WAREHOUSE_TABLES:
+    # Tables that this run replaces anyway need no empty first version.
+    for table in ["fact_sales", "dim_category"]:
         if not wh.exists(table):
             wh.create(table)
-    wh.create("staging_sales")
+    wh.truncate("staging_sales")
     wh.replace("dim_holiday", dimensions.holiday_dimension(inputs.holiday_dates))
 
     calendar = wh.read("dim_time")
@@ -222,7 +223,7 @@ def load_warehouse(
     wh.replace("agg_monthly_sales", summaries.monthly_sales(facts, calendar, categories))
     wh.replace("agg_category_sales", summaries.category_sales(facts, categories))
     wh.replace("load_audit", plan.audit)
-    wh.create("staging_sales")
+    wh.truncate("staging_sales")
     return facts
 
 
