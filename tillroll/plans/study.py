@@ -14,8 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.models import forecast
+from tillroll.models.recurrent import GRU, LSTM
 from tillroll.operators import features, series
 from tillroll.operators.staging import study_lines
+from tillroll.session import cut_lineage, scratch_path
 from tillroll.sources.tables import read_inputs
 
 SERIES_KEYS = ["Region", "Category"]
@@ -160,3 +163,82 @@ def naive_forecast_metrics_job(spark: SparkSession, tables_dir: str) -> DataFram
     s = Study(spark, tables_dir)
     scaler = s.scaler
     return features.naive_forecast_metrics(s.samples(scaler), scaler, s.keys)
+
+
+# -- models ----------------------------------------------------------------
+
+
+class Forecasts:
+    """Samples, scaler and fitted models of one study run.
+
+    Samples are written once to the shared folder, since fitting and scoring
+    both read them; model rows are written once, so that scoring, history and
+    metrics never train again.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, keys: Sequence[str] = SERIES_KEYS, kinds=(LSTM, GRU)):
+        s = Study(spark, tables_dir, keys)
+        self.keys = s.keys
+        self.scaler = cut_lineage(s.scaler)
+        self.samples = cut_lineage(s.samples(self.scaler))
+        frames = [forecast.fit_models(self.samples, self.keys, kind) for kind in kinds]
+        models = frames[0]
+        for f in frames[1:]:
+            models = models.unionByName(f)
+        self.models = forecast.persist_models(models, scratch_path(spark, "models"))
+
+    @property
+    def summary(self) -> DataFrame:
+        return forecast.model_summary(self.models, self.keys)
+
+    @property
+    def history(self) -> DataFrame:
+        return forecast.loss_history(self.models, self.keys)
+
+    @property
+    def predictions(self) -> DataFrame:
+        return forecast.predict_one_step(self.samples, self.models, self.scaler, self.keys)
+
+    @property
+    def metrics(self) -> DataFrame:
+        return forecast.forecast_metrics(self.predictions, self.keys)
+
+
+def train_lstm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Forecasts(spark, tables_dir, kinds=(LSTM,)).summary
+
+
+def train_gru_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Forecasts(spark, tables_dir, kinds=(GRU,)).summary
+
+
+def loss_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Forecasts(spark, tables_dir).history
+
+
+def best_epoch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = Forecasts(spark, tables_dir)
+    return forecast.best_epoch(f.history, f.keys)
+
+
+def predict_one_step_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Forecasts(spark, tables_dir).predictions
+
+
+def forecast_study_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole study per series; the metrics table is written to the shared folder."""
+    f = Forecasts(spark, tables_dir)
+    metrics = f.metrics
+    path = scratch_path(spark, "forecast_metrics")
+    metrics.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def best_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = Forecasts(spark, tables_dir)
+    return forecast.best_model(f.metrics, f.keys)
+
+
+def company_forecast_study_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The study on the single company-wide series."""
+    return Forecasts(spark, tables_dir, keys=[]).metrics

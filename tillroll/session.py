@@ -61,3 +61,36 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
     """
     n = df.limit(row_limit + 1).count()
     return F.broadcast(df) if n <= row_limit else df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of grouped pandas functions.
+
+    When the package is installed on every executor, or passed with
+    ``--py-files``, Python workers already import it and this only adds the
+    same code again. Otherwise the package folder is zipped once per
+    application on the driver and handed to ``SparkContext.addPyFile``, which
+    copies it to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import tillroll
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(tillroll.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="tillroll-lib-"), "tillroll.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
