@@ -25,7 +25,7 @@ def duckdb_result(sql: str, tables_dir: str, tables=("order_lines", "landed_file
 
 
 def _norm(v, digits):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -37,6 +37,8 @@ def _norm(v, digits):
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
     if isinstance(v, (dt.datetime, dt.date, str, bool, int)):
         return v
