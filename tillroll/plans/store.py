@@ -23,7 +23,7 @@ class Warehouse:
     """The seven warehouse tables (plus run logs) below one root folder.
 
     The commit log is a folder of empty marker files named
-    ``<sequence>.<table>.<kind>.<version>``; creating a file is atomic on the
+    ``<sequence>.<table>.<kind>.<version>[.<tag>]``; creating a file is atomic on the
     file systems a cluster shares (HDFS, object stores with atomic create), and
     listing the folder gives the whole log without running a Spark job.
     """
@@ -34,7 +34,7 @@ class Warehouse:
         self.schemas = dict(WAREHOUSE_TABLES)
         if schemas:
             self.schemas.update(schemas)
-        self._entries: list[tuple[int, str, str, int]] | None = None
+        self._entries: list[tuple[int, str, str, int, int | None]] | None = None
 
     # -- commit log -------------------------------------------------------
     def _log_dir(self):
@@ -43,15 +43,16 @@ class Warehouse:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, path
 
-    def _log(self) -> list[tuple[int, str, str, int]]:
+    def _log(self) -> list[tuple[int, str, str, int, int | None]]:
         if self._entries is None:
             fs, path = self._log_dir()
             entries = []
             if fs.exists(path):
                 for status in fs.listStatus(path):
                     parts = status.getPath().getName().split(".")
-                    if len(parts) == 4 and parts[0].isdigit():
-                        entries.append((int(parts[0]), parts[1], parts[2], int(parts[3])))
+                    if len(parts) in (4, 5) and parts[0].isdigit():
+                        tag = int(parts[4]) if len(parts) == 5 else None
+                        entries.append((int(parts[0]), parts[1], parts[2], int(parts[3]), tag))
             self._entries = sorted(entries)
         return self._entries
 
@@ -59,24 +60,49 @@ class Warehouse:
         rows = [e for e in self._log() if e[1] == table]
 
         def top(kind=None):
-            vs = [v for _, _, k, v in rows if kind is None or k == kind]
+            vs = [v for _, _, k, v, _ in rows if kind is None or k == kind]
             return max(vs) if vs else None
 
+        snapshot = top("snapshot")
+        tags = [t for _, _, k, v, t in rows if k == "snapshot" and v == snapshot]
         return {
             "latest": top(),
             "truncated": top("truncate"),
-            "snapshot": top("snapshot"),
+            "snapshot": snapshot,
             "appended": top("append"),
+            "tag": tags[0] if tags else None,
         }
 
-    def _commit(self, table: str, version: int, kind: str) -> None:
+    def _commit(self, table: str, version: int, kind: str, tag: int | None = None) -> None:
         log = self._log()
         seq = (log[-1][0] if log else 0) + 1
         fs, path = self._log_dir()
         jvm = self.spark.sparkContext._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(path, f"{seq:012d}.{table}.{kind}.{int(version)}")
-        fs.create(marker, False).close()
-        log.append((seq, table, kind, int(version)))
+        name = f"{seq:012d}.{table}.{kind}.{int(version)}" + ("" if tag is None else f".{int(tag)}")
+        fs.create(jvm.org.apache.hadoop.fs.Path(path, name), False).close()
+        log.append((seq, table, kind, int(version), tag))
+
+    def snapshot_tag(self, table: str) -> int | None:
+        """The tag committed with the table's visible snapshot (None when untagged or empty)."""
+        state = self._state(table)
+        if state["snapshot"] is None or (state["truncated"] or -1) > state["snapshot"]:
+            return None
+        return state["tag"]
+
+    def append_versions(self, table: str) -> list[int]:
+        """Visible load ids of an append-only table, oldest first."""
+        state = self._state(table)
+        low = state["truncated"] or 0
+        return sorted(v for _, t, k, v, _ in self._log() if t == table and k == "append" and v > low)
+
+    def read_loads(self, table: str, after: int, upto: int) -> DataFrame:
+        """Rows of the loads ``after < load <= upto`` of an append-only table."""
+        schema = self.schemas[table]
+        loads = T.StructType(schema.fields + [T.StructField("load", T.LongType())])
+        if not [v for v in self.append_versions(table) if after < v <= upto]:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(loads).option("basePath", f"{self.root}/{table}").parquet(f"{self.root}/{table}")
+        return df.where((F.col("load") > after) & (F.col("load") <= upto)).drop("load")
 
     def exists(self, table: str) -> bool:
         return self._state(table)["latest"] is not None
@@ -101,14 +127,15 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/version={state['snapshot']}")
 
     # -- writes -------------------------------------------------------------
-    def replace(self, table: str, df: DataFrame) -> None:
-        """Publish ``df`` as the table's new contents in one step."""
+    def replace(self, table: str, df: DataFrame, tag: int | None = None) -> None:
+        """Publish ``df`` as the table's new contents in one step, with an
+        optional tag committed in the same marker."""
         version = (self._state(table)["latest"] or 0) + 1
         schema = self.schemas[table]
         df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(
             f"{self.root}/{table}/version={version}"
         )
-        self._commit(table, version, "snapshot")
+        self._commit(table, version, "snapshot", tag)
 
     def append(self, table: str, df: DataFrame, sort_by: list[str] | None = None) -> int:
         """Publish ``df`` as one more load of an append-only table; returns its load id."""

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators import dimensions, loading, reports, summaries, validation
 from tillroll.operators.files import loader_files, order_landing_files
 from tillroll.operators.staging import stage_lines, stage_sales
 from tillroll.plans.store import Warehouse
 from tillroll.schemas import WAREHOUSE_TABLES
-from tillroll.session import scratch_path
+from tillroll.session import cut_lineage, scratch_path
 from tillroll.sources.tables import Inputs, read_inputs
 
 # Calendar bounds of the warehouse.
@@ -167,92 +168,123 @@ def load_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- the load that keeps tables ------------------------------------------------
 
 
-def load_warehouse(
-    spark: SparkSession,
-    inputs: Inputs,
-    root: str,
-    start: str = CALENDAR_START,
-    end: str = CALENDAR_END,
-    order: str = "name",
+def prepare_warehouse(
+    wh: Warehouse, holidays: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END
 ) -> DataFrame:
-    """Load every loader file into the warehouse at ``root`` and refresh the summaries.
-
-    Steps, each published only when complete: clear staging; replace the holiday
-    dimension; build the calendar if it is empty and set its holiday flags;
-    validate every file and keep the violations as a quarantine table (rejected
-    files load nothing); add new categories; append the new facts after checking
-    their foreign keys; rewrite both summaries and the run log; clear staging.
-    Running it again over the same files changes no table.
-    Returns the fact table.
-    """
-    wh = Warehouse(spark, root, schemas=_run_log_schemas(spark, inputs, start, end))
-    # Tables that this run replaces anyway need no empty first version.
+    """Clear staging, replace the holiday dimension, build the calendar if it is
+    empty and set its holiday flags (replaced in one step). Returns the stored
+    calendar."""
+    spark = wh.spark
+    # Tables that a load replaces anyway need no empty first version.
     for table in ["fact_sales", "dim_category"]:
         if not wh.exists(table):
             wh.create(table)
     wh.truncate("staging_sales")
-    wh.replace("dim_holiday", dimensions.holiday_dimension(inputs.holiday_dates))
-
+    wh.replace("dim_holiday", dimensions.holiday_dimension(holidays))
     calendar = wh.read("dim_time")
     if calendar.limit(1).count() == 0:
         calendar = dimensions.build_calendar(spark, start, end)
-    calendar = dimensions.flag_holidays(calendar, inputs.holiday_dates)
-    wh.replace("dim_time", calendar)
-    calendar = wh.read("dim_time")
+    wh.replace("dim_time", dimensions.flag_holidays(calendar, holidays))
+    return wh.read("dim_time")
 
+
+def load_files(
+    wh: Warehouse,
+    lines: DataFrame,
+    files: DataFrame,
+    calendar: DataFrame,
+    start: str = CALENDAR_START,
+    end: str = CALENDAR_END,
+) -> loading.LoadPlan:
+    """Load the given files (``SourceFile, LoadOrder``) on top of the stored
+    categories and facts.
+
+    Violations are checked for every line before anything is written; rejected
+    files are kept in the quarantine table (added to earlier ones) and load
+    nothing. Then new categories, then the new facts after their foreign-key
+    check, each published in one step.
+    """
     existing_categories = wh.read("dim_category")
     existing_facts = wh.read("fact_sales")
-    files = loader_files(inputs.landed_files, order)
-    plan = loading.plan_batch(
-        inputs.order_lines, files, calendar, start, end, existing_categories, existing_facts
-    )
-    wh.replace("load_quarantine", plan.violations)
-
+    plan = loading.plan_batch(lines, files, calendar, start, end, existing_categories, existing_facts)
+    quarantine = wh.read("load_quarantine").unionByName(plan.violations).distinct()
+    wh.replace("load_quarantine", cut_lineage(quarantine))
     if plan.new_categories.limit(1).count() > 0:
         wh.replace("dim_category", plan.categories)
-    categories = wh.read("dim_category")
-
-    new_facts = plan.new_facts
+    new_facts = cut_lineage(plan.new_facts.select(*loading.FACT_COLUMNS))
     orphans = validation.check_foreign_key(new_facts, calendar, "DateKey")
     if orphans.limit(1).count() > 0:
         raise ValueError("facts reference days missing from the calendar; nothing was appended")
     if new_facts.limit(1).count() > 0:
-        wh.append("fact_sales", new_facts.select(*loading.FACT_COLUMNS), sort_by=["DateKey", "SalesKey"])
-    facts = wh.read("fact_sales")
+        wh.append("fact_sales", new_facts, sort_by=["DateKey", "SalesKey"])
+    return plan
+
 
-    wh.replace("agg_monthly_sales", summaries.monthly_sales(facts, calendar, categories))
+def refresh_summaries(wh: Warehouse, calendar: DataFrame) -> None:
+    """Rewrite both summary tables from all stored facts."""
+    facts = wh.read("fact_sales")
+    categories = wh.read("dim_category")
+    wh.replace("agg_monthly_sales", summaries.monthly_sales(facts, calendar, categories), tag=_last_load(wh))
     wh.replace("agg_category_sales", summaries.category_sales(facts, categories))
+
+
+def _last_load(wh: Warehouse) -> int:
+    loads = wh.append_versions("fact_sales")
+    return loads[-1] if loads else 0
+
+
+def load_warehouse(
+    spark: SparkSession,
+    inputs: Inputs,
+    root: str,
+    start: str = CALENDAR_START,
+    end: str = CALENDAR_END,
+    order: str = "name",
+) -> DataFrame:
+    """Load every loader file into the warehouse at ``root`` and refresh the summaries.
+
+    Steps, each published only when complete: clear staging; replace the holiday
+    dimension; build the calendar if it is empty and set its holiday flags;
+    validate every file and keep the violations as a quarantine table (rejected
+    files load nothing); add new categories; append the new facts after checking
+    their foreign keys; rewrite both summaries and the run log; clear staging.
+    All files are planned together, with the same result as taking them one at
+    a time (see :mod:`tillroll.operators.loading`). Running it again over the
+    same files changes no table. Returns the fact table.
+    """
+    wh = Warehouse(spark, root, schemas=RUN_LOG_SCHEMAS)
+    calendar = prepare_warehouse(wh, inputs.holiday_dates, start, end)
+    files = loader_files(inputs.landed_files, order)
+    plan = load_files(wh, inputs.order_lines, files, calendar, start, end)
+    refresh_summaries(wh, calendar)
     wh.replace("load_audit", plan.audit)
     wh.truncate("staging_sales")
-    return facts
-
-
-def _run_log_schemas(spark, inputs, start, end):
-    """Schemas of the quarantine and run-log tables kept next to the warehouse."""
-    from pyspark.sql import types as T
-
-    return {
-        "load_quarantine": T.StructType(
-            [
-                T.StructField("SourceFile", T.StringType()),
-                T.StructField("RowID", T.LongType()),
-                T.StructField("Column", T.StringType()),
-                T.StructField("Code", T.StringType()),
-            ]
-        ),
-        "load_audit": T.StructType(
-            [
-                T.StructField("FileName", T.StringType()),
-                T.StructField("LoadOrder", T.IntegerType()),
-                T.StructField("Status", T.StringType()),
-                T.StructField("LinesRead", T.LongType()),
-                T.StructField("FactsAdded", T.LongType()),
-                T.StructField("LinesReplayed", T.LongType()),
-                T.StructField("LinesNoCategory", T.LongType()),
-                T.StructField("NullDateKeys", T.LongType()),
-            ]
-        ),
-    }
+    return wh.read("fact_sales")
+
+
+RUN_LOG_SCHEMAS = {
+    # Violations of rejected files, and the per-file log of the last load.
+    "load_quarantine": T.StructType(
+        [
+            T.StructField("SourceFile", T.StringType()),
+            T.StructField("RowID", T.LongType()),
+            T.StructField("Column", T.StringType()),
+            T.StructField("Code", T.StringType()),
+        ]
+    ),
+    "load_audit": T.StructType(
+        [
+            T.StructField("FileName", T.StringType()),
+            T.StructField("LoadOrder", T.IntegerType()),
+            T.StructField("Status", T.StringType()),
+            T.StructField("LinesRead", T.LongType()),
+            T.StructField("FactsAdded", T.LongType()),
+            T.StructField("LinesReplayed", T.LongType()),
+            T.StructField("LinesNoCategory", T.LongType()),
+            T.StructField("NullDateKeys", T.LongType()),
+        ]
+    ),
+}
 
 
 def create_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -309,8 +341,11 @@ def reset_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [name for name in dir() if name.endswith("_job")] + [
     "create_warehouse",
+    "load_files",
     "load_warehouse",
     "plan_full_load",
+    "prepare_warehouse",
+    "refresh_summaries",
     "reset_warehouse",
     "stage_lines",
 ]
