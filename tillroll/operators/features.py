@@ -172,7 +172,10 @@ def lookback_windows(scaled: DataFrame, keys: Sequence[str], lookback: dict[str,
             .select(*keys, "Grain", "Split", "Date", history.alias("X"), F.col("Features")[0].cast("float").alias("y"))
             .where(F.size("X") == n)
         )
-    return frames[0].unionByName(frames[1])
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def to_sales_units(z, stats_mean, stats_scale):
