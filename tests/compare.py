@@ -56,11 +56,13 @@ def _rows(df: pd.DataFrame, digits: int):
     return sorted(out, key=key)
 
 
-def _close(a, b, rel):
+def _close(a, b, rel, digits=6):
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, rel, digits) for x, y in zip(a, b))
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-6)
+        # Both sides were rounded to `digits` places, so two values that straddle a
+        # rounding edge may differ by one unit in the last place.
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1.01 * 10.0**-digits)
     if isinstance(a, dt.datetime) and isinstance(b, dt.date) and not isinstance(b, dt.datetime):
         return a.date() == b
     if isinstance(b, dt.datetime) and isinstance(a, dt.date) and not isinstance(a, dt.datetime):
@@ -73,5 +75,5 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 6, rel: flo
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
     g, e = _rows(got, digits), _rows(expected, digits)
-    bad = [(x, y) for x, y in zip(g, e) if not _close(x, y, rel)]
+    bad = [(x, y) for x, y in zip(g, e) if not _close(x, y, rel, digits)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
