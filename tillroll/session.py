@@ -12,12 +12,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Jobs write lineage cuts and scratch tables below it, never to a
-    machine-local temporary folder.
+    Jobs write lineage cuts and scratch tables below it. On a cluster the
+    setting must name a shared folder; only a local-mode session that names
+    none gets a fresh folder of its own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        # In local mode every executor thread shares this machine's disk, so a
+        # fresh local folder is a shared folder; it is named once per session.
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="tillroll-run-")
+        spark.conf.set("spark.checkpoint.dir", base)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder shared by all executors"
