@@ -68,7 +68,8 @@ def classify_lines(staged: DataFrame, existing_facts: DataFrame | None = None) -
     candidates = staged.where(has_category)
     keyed = candidates.select(*MATCH_KEY, "LoadOrder")
     if existing_facts is not None:
-        keyed = keyed.unionByName(existing_facts.select(*MATCH_KEY, F.lit(0).alias("LoadOrder")))
+        stored = facts_sharing_keys(existing_facts, keyed)
+        keyed = keyed.unionByName(stored.select(*MATCH_KEY, F.lit(0).alias("LoadOrder")))
     firsts = keyed.groupBy(*MATCH_KEY).agg(F.min("LoadOrder").alias("FirstLoad"))
     renamed = firsts.select(*[F.col(k).alias(f"_k_{k}") for k in MATCH_KEY], "FirstLoad")
     cond = None
@@ -86,6 +87,29 @@ def classify_lines(staged: DataFrame, existing_facts: DataFrame | None = None) -
     return judged.unionByName(no_cat)
 
 
+def facts_sharing_keys(existing_facts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Stored facts whose match key occurs among ``candidates``.
+
+    The batch's DateKey range (and null dates, when it has any) is passed to the
+    fact scan as a literal filter; fact files are written sorted by DateKey, so
+    Parquet skips the row groups outside the range. The remaining facts are
+    semi-joined on the whole key, so only facts that can drop a line of the
+    batch reach the grouping, not the whole fact table. The key side is the
+    batch's own keys; adaptive execution broadcasts it when it is small at run time.
+    """
+    lo, hi, nulls = candidates.agg(
+        F.min("DateKey"), F.max("DateKey"), F.max(F.col("DateKey").isNull().cast("int"))
+    ).first()
+    if lo is None and not nulls:
+        return existing_facts.limit(0)
+    cond = F.col("DateKey").between(lo, hi) if lo is not None else F.lit(False)
+    if nulls:
+        cond = cond | F.col("DateKey").isNull()
+    near = existing_facts.where(cond)
+    keys = candidates.select(*MATCH_KEY).distinct()
+    return near.join(keys, null_safe_condition(near, keys, MATCH_KEY), "left_semi")
+
+
 def number_facts(classified: DataFrame, start: int = 1) -> DataFrame:
     """Facts of the batch with ``SalesKey`` start, start+1, ... in load order
     (file order, then RowID)."""
@@ -163,6 +187,7 @@ class LoadPlan:
 
     files: DataFrame
     violations: DataFrame
+    rejected: DataFrame
     staged: DataFrame
     classified: DataFrame
     new_categories: DataFrame
@@ -182,13 +207,15 @@ def plan_batch(
     calendar_end: str,
     existing_categories: DataFrame | None = None,
     existing_facts: DataFrame | None = None,
+    next_key: int | None = None,
 ) -> LoadPlan:
     """Plan the load of the given files (``SourceFile, LoadOrder``) into the warehouse.
 
     ``lines`` are the raw lines of (at least) those files; ``calendar`` is the
     flagged calendar. Existing categories and facts come from earlier runs.
     The classified lines are checkpointed once, since facts, replays and the
-    audit all read them.
+    audit all read them. ``next_key`` is the first free SalesKey when the caller
+    knows it; otherwise the stored facts are scanned for their largest key.
     """
     from tillroll.operators.dimensions import new_categories as add_categories
     from tillroll.operators.staging import stage_lines
@@ -208,7 +235,9 @@ def plan_batch(
     added = cut_lineage(added)
     categories = added if existing_categories is None else existing_categories.unionByName(added)
     start = 1
-    if existing_facts is not None:
+    if next_key is not None:
+        start = next_key
+    elif existing_facts is not None:
         top = existing_facts.agg(F.max("SalesKey")).first()[0]
         start = (top or 0) + 1
     numbered = number_facts(classified, start)
@@ -217,6 +246,7 @@ def plan_batch(
     return LoadPlan(
         files=batch_files,
         violations=violations,
+        rejected=rejected,
         staged=staged,
         classified=classified,
         new_categories=added,
@@ -226,4 +256,4 @@ def plan_batch(
     )
 
 
-__all__ = ["LoadPlan", "MATCH_KEY", "classify_lines", "plan_batch", "null_safe_condition"]
+__all__ = ["LoadPlan", "MATCH_KEY", "classify_lines", "facts_sharing_keys", "plan_batch", "null_safe_condition"]

@@ -95,6 +95,12 @@ class Warehouse:
         low = state["truncated"] or 0
         return sorted(v for _, t, k, v, _ in self._log() if t == table and k == "append" and v > low)
 
+    def append_tags(self, table: str) -> list[int | None]:
+        """Tags committed with the visible loads of an append-only table, oldest first."""
+        state = self._state(table)
+        low = state["truncated"] or 0
+        return [t for _, tb, k, v, t in self._log() if tb == table and k == "append" and v > low]
+
     def read_loads(self, table: str, after: int, upto: int) -> DataFrame:
         """Rows of the loads ``after < load <= upto`` of an append-only table."""
         schema = self.schemas[table]
@@ -137,8 +143,9 @@ class Warehouse:
         )
         self._commit(table, version, "snapshot", tag)
 
-    def append(self, table: str, df: DataFrame, sort_by: list[str] | None = None) -> int:
-        """Publish ``df`` as one more load of an append-only table; returns its load id."""
+    def append(self, table: str, df: DataFrame, sort_by: list[str] | None = None, tag: int | None = None) -> int:
+        """Publish ``df`` as one more load of an append-only table, with an
+        optional tag committed in the same marker; returns its load id."""
         version = (self._state(table)["latest"] or 0) + 1
         schema = self.schemas[table]
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -146,7 +153,7 @@ class Warehouse:
             # Sorted files keep tight min/max statistics, so key filters skip row groups.
             out = out.sortWithinPartitions(*sort_by)
         out.write.mode("overwrite").parquet(f"{self.root}/{table}/load={version}")
-        self._commit(table, version, "append")
+        self._commit(table, version, "append", tag)
         return version
 
     def truncate(self, table: str) -> None:

@@ -205,21 +205,36 @@ def load_files(
     check, each published in one step.
     """
     existing_categories = wh.read("dim_category")
-    existing_facts = wh.read("fact_sales")
-    plan = loading.plan_batch(lines, files, calendar, start, end, existing_categories, existing_facts)
-    quarantine = wh.read("load_quarantine").unionByName(plan.violations).distinct()
-    wh.replace("load_quarantine", cut_lineage(quarantine))
+    existing_facts = wh.read("fact_sales") if wh.append_versions("fact_sales") else None
+    plan = loading.plan_batch(
+        lines, files, calendar, start, end, existing_categories, existing_facts, next_key=_next_sales_key(wh)
+    )
+    if plan.rejected.limit(1).count() > 0:
+        quarantine = wh.read("load_quarantine").unionByName(plan.violations).distinct()
+        wh.replace("load_quarantine", cut_lineage(quarantine))
     if plan.new_categories.limit(1).count() > 0:
         wh.replace("dim_category", plan.categories)
     new_facts = cut_lineage(plan.new_facts.select(*loading.FACT_COLUMNS))
     orphans = validation.check_foreign_key(new_facts, calendar, "DateKey")
     if orphans.limit(1).count() > 0:
         raise ValueError("facts reference days missing from the calendar; nothing was appended")
-    if new_facts.limit(1).count() > 0:
-        wh.append("fact_sales", new_facts, sort_by=["DateKey", "SalesKey"])
+    top = new_facts.agg(F.max("SalesKey")).first()[0]
+    if top is not None:
+        # The load's largest SalesKey rides on its commit marker, so the next
+        # load numbers on from it without scanning the fact table.
+        wh.append("fact_sales", new_facts, sort_by=["DateKey", "SalesKey"], tag=top)
     return plan
 
 
+def _next_sales_key(wh: Warehouse) -> int | None:
+    """First free SalesKey from the loads' commit tags; None when a visible
+    load carries no tag (the loader then scans the stored keys)."""
+    tags = wh.append_tags("fact_sales")
+    if any(t is None for t in tags):
+        return None
+    return max(tags, default=0) + 1
+
+
 def refresh_summaries(wh: Warehouse, calendar: DataFrame) -> None:
     """Rewrite both summary tables from all stored facts."""
     facts = wh.read("fact_sales")
