@@ -225,10 +225,11 @@ def plan_batch(
     names = broadcast_if_small(batch_files.select(F.col("SourceFile").alias("source_file")))
     batch_lines = lines.join(names, "source_file", "left_semi")
     violations = line_violations(batch_lines, calendar_start, calendar_end)
-    rejected = cut_lineage(rejected_files(violations))
-    accepted = batch_lines.join(
-        F.broadcast(rejected.withColumnRenamed("SourceFile", "source_file")), "source_file", "left_anti"
-    )
+    # At most one name per file of the batch, so the list is bounded by the file
+    # listing, not by the lines; the lines are checked once, here.
+    rejected_names = sorted(r[0] for r in rejected_files(violations).collect() if r[0] is not None)
+    rejected = lines.sparkSession.createDataFrame([(n,) for n in rejected_names], "SourceFile string")
+    accepted = batch_lines.where(~F.col("source_file").isin(rejected_names)) if rejected_names else batch_lines
     staged = order_staged(stage_lines(accepted), batch_files)
     classified = cut_lineage(classify_lines(staged, existing_facts))
     added = add_categories(classified.select("Category", "SubCategory", "LoadOrder"), existing_categories)
