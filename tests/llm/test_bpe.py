@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 
 from tillroll.llm import bpe
+from tillroll.llm.pieces import SPLIT_PATTERN
 
 ODD_TEXTS = [
     None,
@@ -22,6 +23,9 @@ ODD_TEXTS = [
     "supercalifragilisticexpialidocious" * 20,
     "<|endoftext|> is text",
     "x" * 130 + " " + "é" * 70,
+    "don't we'LL they're're ''s 's 'll've x'dx 'stop' '",
+    "ends with '",
+    "s 'r",
     "\n    indented\n        code  = 1\n",
 ]
 
@@ -34,12 +38,12 @@ def tokens():
 @pytest.fixture(scope="module")
 def library(tokens):
     ranks = {t: i for i, t in enumerate(tokens)}
-    return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def random_texts(n: int) -> list[str]:
     rng = random.Random(7)
-    parts = ["the", "ing", "Ver", "éê", "12", " ", "  ", "\n", "'s", ".", "ß", " ", " ", "日", "<", "q"]
+    parts = ["the", "ing", "Ver", "éê", "12", " ", "  ", "\n", "'s", "'", "re", ".", "ß", " ", " ", "日", "<", "q"]
     return ["".join(rng.choices(parts, k=rng.randint(1, 80))) for _ in range(n)]
 
 

@@ -15,17 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import binary_array, gather, slices
-from tillroll.llm.pieces import PieceEncoder
+from tillroll.llm.arrays import binary_array, gather, slices, text_bytes
+from tillroll.llm.pieces import Ids, encode_texts
 from tillroll.session import ship_library
 
-# How a text is split before merging, in the notation of the vocabulary's makers.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # No merge: higher than any rank.
 NONE = np.int32(2**31 - 1)
 # Widths of the padded matrices. Longer pieces are merged one by one with a heap.
@@ -93,65 +90,67 @@ class Vocabulary:
                     pairs[left, right] = rank
         self.pairs = PairTable(pairs)
 
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Token ids of each piece, as little-endian 32-bit bytes."""
-        split = regex.compile(SPLIT_PATTERN)
-        matches = [[m.encode() for m in split.findall(piece)] for piece in pieces]
-        new = list({m for ms in matches for m in ms} - self.ids.keys())
-        merged = dict(zip(new, self.merge(new)))
-
-        def ids(match: bytes) -> bytes:
-            known = self.ids.get(match)
-            return merged[match] if known is None else known.to_bytes(4, "little")
-
-        return [b"".join(map(ids, ms)) for ms in matches]
-
-    def merge(self, pieces: list[bytes]) -> list[bytes]:
-        """Merge pieces that are not tokens themselves, in one matrix per length class."""
-        out: list[bytes] = [b""] * len(pieces)
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        low = 0
+        # Tokens that no merges lead to; such a piece is a token all the same.
+        whole = pa.array([t.decode() for t in tokens if t and _is_text(t)], pa.large_string())
+        _, _, count = self.merge(whole)
+        self.unreached = whole.filter(pa.array(count > 1))
+
+    def encode(self, pieces: pa.Array) -> Ids:
+        """Token ids of distinct pieces."""
+        flat, first, count = self.merge(pieces)
+        if len(self.unreached):
+            for row in np.flatnonzero(pc.is_in(pieces, self.unreached)):
+                flat[first[row]], count[row] = self.ids[pieces[row].as_py().encode()], 1
+        return flat, first, count
+
+    def merge(self, pieces: pa.Array) -> Ids:
+        """Merge the bytes of pieces, in one padded matrix per length class."""
+        data, offsets = text_bytes(pieces)
+        ids = self.byte_ids[data]
+        first, count = offsets[:-1], np.diff(offsets)
+        sizes, low = count.copy(), 0
         for width in WIDTHS:
-            rows = np.flatnonzero((lengths > low) & (lengths <= width))
+            rows = np.flatnonzero((sizes > low) & (sizes <= width))
             low = width
             if len(rows):
-                self._merge_matrix([pieces[r] for r in rows], rows, width, out)
-        for row in np.flatnonzero(lengths > low):
-            out[row] = self._merge_long(pieces[row])
-        return out
-
-    def _merge_matrix(self, pieces: list[bytes], rows: np.ndarray, width: int, out: list[bytes]) -> None:
-        padded = b"".join(piece.ljust(width, b"\0") for piece in pieces)
-        ids = self.byte_ids[np.frombuffer(padded, np.uint8)].reshape(-1, width)
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+                self._merge_matrix(ids, first, count, rows, width)
+        for row in np.flatnonzero(sizes > low):
+            merged = self._merge_long(data[offsets[row] : offsets[row + 1]].tobytes())
+            ids[first[row] : first[row] + len(merged)], count[row] = merged, len(merged)
+        return ids, first, count
+
+    def _merge_matrix(self, flat: np.ndarray, first: np.ndarray, count: np.ndarray, rows: np.ndarray, width: int) -> None:
+        """Merge the ids of ``rows`` in place; ``count`` gets how many are left."""
         column = np.arange(width)
+        sizes = count[rows]
+        ids = flat[np.minimum(first[rows, None] + column, len(flat) - 1)]
         ids[column >= sizes[:, None]] = -1
         ranks = np.full(ids.shape, NONE, np.int32)
         both = ids[:, 1:] >= 0
         ranks[:, :-1][both] = self.pairs.find(ids[:, :-1][both], ids[:, 1:][both])
-        while len(ids):
+        while True:
             best = ranks.argmin(axis=1)  # the leftmost of the lowest
             rank = ranks[np.arange(len(ids)), best]
             done = rank == NONE
             if done.any():
-                for row, size, tokens in zip(rows[done], sizes[done], ids[done].astype("<u4")):
-                    out[row] = tokens[:size].tobytes()
+                kept = np.arange(ids.shape[1]) < sizes[done, None]
+                flat[(first[rows[done], None] + np.arange(ids.shape[1]))[kept]] = ids[done][kept]
+                count[rows[done]] = sizes[done]
                 ids, ranks, rows, sizes, best, rank = (x[~done] for x in (ids, ranks, rows, sizes, best, rank))
-                if not len(ids):
-                    return
+            if not len(ids):
+                return
             at = np.arange(len(ids))
             ids[at, best] = rank
             keep = np.ones(ids.shape, bool)
-            keep[at, best + 1] = False
-            ids = ids[keep].reshape(len(ids), -1)
-            ranks = ranks[keep].reshape(len(ids), -1)
+            keep[at, best + 1] = False  # every row loses one place
+            ids, ranks = ids[keep].reshape(len(ids), -1), ranks[keep].reshape(len(ids), -1)
             sizes = sizes - 1
+            ranks[at, best] = NONE
             for left in (best - 1, best):  # only the pairs beside the new token change
                 near = np.flatnonzero((left >= 0) & (left + 1 < sizes))
-                ranks[at, np.maximum(left, 0)] = np.where(left >= 0, NONE, ranks[at, np.maximum(left, 0)])
                 ranks[near, left[near]] = self.pairs.find(ids[near, left[near]], ids[near, left[near] + 1])
 
-    def _merge_long(self, piece: bytes) -> bytes:
+    def _merge_long(self, piece: bytes) -> list[int]:
         """The same merges for one long piece, in n log n steps."""
         tokens = [bytes([b]) for b in piece]
         after = list(range(1, len(tokens) + 1))
@@ -177,7 +176,15 @@ class Vocabulary:
                 before[after[left]] = left
             offer(before[left])
             offer(left)
-        return np.array([self.ids[t] for t in tokens if t], "<u4").tobytes()
+        return [self.ids[t] for t in tokens if t]
+
+
+def _is_text(token: bytes) -> bool:
+    try:
+        token.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
 
 
 def encode_text(spark: SparkSession, text: Column | str, tokens: list[bytes]) -> Column:
@@ -187,9 +194,9 @@ def encode_text(spark: SparkSession, text: Column | str, tokens: list[bytes]) ->
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(Vocabulary(shared.value).encode_pieces)
+        vocabulary = Vocabulary(shared.value)
         for texts in batches:
-            yield encoder(texts)
+            yield encode_texts(texts, vocabulary.encode)
 
     return encode(text)
 

@@ -1,65 +1,88 @@
-"""Tokenizing whole texts through their distinct pieces.
+"""Splitting whole texts as byte-level tokenizers do, and encoding each distinct piece once.
 
-A byte-level tokenizer never merges across the start of a space that follows a
-visible character. Texts are cut there, each distinct piece is encoded once, and
-the ids of a text are put together from those of its pieces.
+Byte-level tokenizers merge only within the matches of a split pattern. The matches of a
+few megabytes of text are found at once in NumPy arrays, Arrow finds the distinct ones,
+and the ids of a text are put together from those of its pieces.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 
-from tillroll.llm.arrays import binary_array, gather, slices, string_array
+from tillroll.llm.arrays import SLICE_BYTES, binary_array, gather, slices, string_array
 
-# Distinct pieces a task remembers; beyond that it starts afresh.
-REMEMBERED = 400_000
+# How a text is split before merging, in the notation of the vocabularies' makers:
+# contractions, then letters, numbers and other characters with one space before them
+# at most, then white space, whose last character is left to what follows.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+OTHER, LETTER, NUMBER, SPACE = range(4)
 
-def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where pieces begin: at each text, and at each space after a visible character.
 
-    Characters that could be Unicode white space (lead bytes C2, E1, E2 and E3)
-    count as invisible here; that only makes some pieces longer."""
-    space = np.flatnonzero(data == 32)
-    last, second, third = (data[np.maximum(space - k, 0)] for k in (1, 2, 3))
-    ascii_mark = (last > 32) & (last < 127)
-    two_bytes = (last >= 0x80) & (second >= 0xC3) & (second < 0xE0)
-    longer = (last >= 0x80) & (second >= 0x80) & (second < 0xC0) & ((third < 0xC0) | (third == 0xE0) | (third > 0xE3))
-    longer &= third >= 0x80
-    cuts = space[(space > 0) & (ascii_mark | two_bytes | longer)]
-    return np.union1d(cuts, offsets[:-1])
+@cache
+def character_kinds() -> np.ndarray:
+    """LETTER, NUMBER, SPACE or OTHER for every code point."""
+    kinds = np.full(0x110000, OTHER, np.uint8)
+    every = "".join(map(chr, range(0xD800))) + " " * 0x800 + "".join(map(chr, range(0xE000, 0x110000)))
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        for run in regex.finditer(pattern, every):
+            kinds[run.start() : run.end()] = kind
+    kinds[0xD800:0xE000] = OTHER
+    return kinds
 
 
-class PieceEncoder:
-    """Encodes texts with ``encode``, a function from a list of distinct pieces to the
-    ids of each as little-endian 32-bit bytes."""
+def split_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Bytes at which the matches of ``SPLIT_PATTERN`` begin in texts back to back."""
+    code = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    place = np.flatnonzero((data & 0xC0) != 0x80)  # the first byte of each character
+    kind = character_kinds()[code]
+    text_start = np.zeros(len(code) + 1, bool)
+    text_start[np.searchsorted(place, offsets)] = True
+    same = np.zeros(len(code), bool)
+    same[1:] = kind[1:] == kind[:-1]
+    same &= ~text_start[:-1]
+    begins = ~same
+    # White space before something visible: its last character stands alone, or with
+    # what follows if it is a plain space.
+    last_space = np.flatnonzero((kind[:-1] == SPACE) & (kind[1:] != SPACE) & ~text_start[1:-1])
+    begins[last_space] = True
+    begins[last_space[code[last_space] == 32] + 1] = False
+    # A contraction is a match of its own where one can begin at the apostrophe.
+    marks = np.flatnonzero((code == ord("'")) & begins)
+    ends = np.searchsorted(np.flatnonzero(text_start), marks, "right")
+    room = np.flatnonzero(text_start)[ends] - marks
+    following = [np.where(room > k, code[np.minimum(marks + k, len(code) - 1)], 0) for k in (1, 2)]
+    one = np.isin(following[0], [ord(c) for c in "stmd"])
+    two = np.zeros(len(marks), bool)
+    for a, b in ("re", "ve", "ll"):
+        two |= (following[0] == ord(a)) & (following[1] == ord(b))
+    begins[marks[one | two] + 1] = False
+    after = marks + np.where(one, 2, 3)
+    after = after[(one | two) & (np.where(one, 2, 3) < room)]
+    begins[after] |= kind[after] == LETTER
+    return place[begins]
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[bytes]]):
-        self.encode = encode
-        self.known: dict[str, bytes] = {}
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        """The ids of every text as little-endian unsigned 32-bit integers."""
-        parts = [self._slice(data, offsets) for data, offsets in slices(texts)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+# Ids of pieces, back to back in any order, and where those of each piece begin and how
+# many there are.
+Ids = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-    def _slice(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        starts = piece_starts(data, offsets)
-        starts = starts[starts < len(data)]
+
+def encode_texts(texts: pa.Array, encode: Callable[[pa.Array], Ids], size: int = SLICE_BYTES) -> pa.Array:
+    """Token ids of every text as little-endian unsigned 32-bit integers, given a
+    function that encodes the distinct pieces of ``size`` bytes of text at a time."""
+    parts = [pa.array([], pa.binary())]
+    for data, offsets in slices(texts, size):
+        starts = split_texts(data, offsets)
         coded = string_array(data, np.append(starts, len(data))).dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [p for p in distinct if p not in self.known]
-        self.known.update(zip(new, self.encode(new)))
-        ids = [self.known[p] for p in distinct]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), np.uint32)
+        flat, first, count = encode(coded.dictionary)
         picks = coded.indices.to_numpy(zero_copy_only=False)
-        counts = lengths[picks]
-        tokens = gather(flat, (np.cumsum(lengths) - lengths)[picks], counts)
-        before = np.concatenate([[0], np.cumsum(counts)])
-        return binary_array(tokens, 4 * before[np.searchsorted(starts, offsets)])
+        before = np.concatenate([[0], np.cumsum(count[picks])])
+        tokens = gather(flat.astype("<u4", copy=False), first[picks], count[picks])
+        parts.append(binary_array(tokens, 4 * before[np.searchsorted(starts, offsets)]))
+    return pa.concat_arrays(parts)
