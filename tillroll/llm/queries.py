@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe
+from tillroll.llm import bpe, token_files
+from tillroll.session import scratch_path
 
 
 def tokenizer_file(name: str) -> str:
@@ -29,3 +30,14 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def stored_token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the token ids of every document as randomly addressable files and read each
+    document's place, length and checksum back from them."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as definition:
+        tokenizer = definition.read()
+    path = scratch_path(spark, "token-files")
+    token_files.write_tokens(spark.read.parquet(f"{tables}/documents.parquet"), path, tokenizer)
+    stored = token_files.read_tokens(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
