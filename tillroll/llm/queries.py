@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, token_files
+from tillroll.llm import bpe, simhash, token_files
 from tillroll.session import scratch_path
 
 
@@ -41,3 +41,9 @@ def stored_token_files(spark: SparkSession, tables: str) -> DataFrame:
     token_files.write_tokens(spark.read.parquet(f"{tables}/documents.parquet"), path, tokenizer)
     stored = token_files.read_tokens(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near copies it is in."""
+    found = simhash.near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), shingle_words=3, radius=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
