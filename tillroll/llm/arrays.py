@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once; only a single longer text makes a larger slice.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

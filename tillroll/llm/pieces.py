@@ -12,9 +12,10 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-from tillroll.llm.arrays import SLICE_BYTES, binary_array, gather, slices, string_array
+from tillroll.llm.arrays import binary_array, gather, slices, string_array
 
 # How a text is split before merging, in the notation of the vocabularies' makers:
 # contractions, then letters, numbers and other characters with one space before them
@@ -73,11 +74,11 @@ def split_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 Ids = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def encode_texts(texts: pa.Array, encode: Callable[[pa.Array], Ids], size: int = SLICE_BYTES) -> pa.Array:
+def encode_texts(texts: pa.Array, encode: Callable[[pa.Array], Ids]) -> pa.Array:
     """Token ids of every text as little-endian unsigned 32-bit integers, given a
-    function that encodes the distinct pieces of ``size`` bytes of text at a time."""
+    function that encodes distinct pieces."""
     parts = [pa.array([], pa.binary())]
-    for data, offsets in slices(texts, size):
+    for data, offsets in slices(texts):
         starts = split_texts(data, offsets)
         coded = string_array(data, np.append(starts, len(data))).dictionary_encode()
         flat, first, count = encode(coded.dictionary)
@@ -86,3 +87,29 @@ def encode_texts(texts: pa.Array, encode: Callable[[pa.Array], Ids], size: int =
         tokens = gather(flat.astype("<u4", copy=False), first[picks], count[picks])
         parts.append(binary_array(tokens, 4 * before[np.searchsorted(starts, offsets)]))
     return pa.concat_arrays(parts)
+
+
+class Remembered:
+    """``encode`` with the pieces of earlier calls looked up, up to ``limit`` pieces; then it
+    starts afresh."""
+
+    def __init__(self, encode: Callable[[pa.Array], Ids], limit: int = 400_000):
+        self.encode, self.limit = encode, limit
+        self._forget()
+
+    def _forget(self) -> None:
+        self.pieces = pa.array([], pa.large_string())
+        self.ids: Ids = (np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+    def __call__(self, pieces: pa.Array) -> Ids:
+        if len(self.pieces) > self.limit:
+            self._forget()
+        known = pc.index_in(pieces, self.pieces).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        new = known < 0
+        known[new] = len(self.pieces) + np.arange(new.sum())
+        unknown = pieces.filter(pa.array(new))
+        flat, first, count = self.encode(unknown)
+        first = first + len(self.ids[0])
+        self.ids = tuple(map(np.concatenate, zip(self.ids, (flat, first, count))))
+        self.pieces = pa.concat_arrays([self.pieces, unknown])
+        return self.ids[0], self.ids[1][known], self.ids[2][known]

@@ -21,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import SLICE_BYTES, binary_array, gather, slices, string_array, text_bytes
-from tillroll.llm.pieces import Ids, encode_texts
+from tillroll.llm.arrays import binary_array, gather, slices, string_array, text_bytes
+from tillroll.llm.pieces import Ids, Remembered, encode_texts
 from tillroll.session import ship_library
 
 MAGIC = b"TRDA"
@@ -111,7 +111,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, se
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)  # bounded by the vocabulary
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _library_encoder(shared.value)
+        encode = Remembered(_library_encoder(shared.value))
         part, begun, number = TaskContext.get().partitionId(), 0, 0
         ids, doc_ids, lengths = [], [], []
 
@@ -133,7 +133,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, se
         held = 0
         for batch in batches:
             done = 0
-            for data, offsets in slices(encode_texts(batch.column("text"), encode, 2 * SLICE_BYTES)):
+            for data, offsets in slices(encode_texts(batch.column("text"), encode)):
                 flat, cuts = data.view("<u4"), offsets // 4
                 for i, doc_id in enumerate(batch.column("doc_id")[done : done + len(cuts) - 1].to_pylist()):
                     ids.append(np.append(flat[cuts[i] : cuts[i + 1]], np.uint32(end_id)))
