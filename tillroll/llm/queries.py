@@ -7,10 +7,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, simhash, token_files
+from tillroll.llm import (
+    bpe,
+    compression_quality,
+    decontamination,
+    language_model,
+    line_dedup,
+    quality_rules,
+    simhash,
+    token_files,
+    toxicity,
+    url_rules,
+)
 from tillroll.session import scratch_path
 
 
@@ -47,3 +58,59 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near copies it is in."""
     found = simhash.near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), shingle_words=3, radius=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def quality_rules_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts, distances from the usual text of the language and verdict of every document."""
+    return quality_rules.judge_quality(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def fold(parts: int) -> Column:
+    """The fold of a document, from 0 to ``parts`` - 1, by a checksum of its doc_id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def labelled_documents(spark: SparkSession, tables: str, label: str) -> DataFrame:
+    """doc_id, text and one label of the documents that have labels."""
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", F.col(label).alias("label"))
+    return spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").join(labels, "doc_id")
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Probability that each document is good, learnt outside the held-out fold."""
+    model = compression_quality.train(labelled_documents(spark, tables, "quality").where(fold(5) != 0))
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    scored = docs.select("doc_id", (fold(5) == 0).alias("held_out"), model.score(spark, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Probability that each document is toxic, learnt outside the held-out fold."""
+    model = toxicity.train(labelled_documents(spark, tables, "toxic").where(fold(4) != 2))
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    scored = docs.select("doc_id", (fold(4) == 2).alias("held_out"), model.score(spark, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url."""
+    return url_rules.judge_urls(spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents, each repeated line left only where it occurs first."""
+    return line_dedup.remove_repeated_lines(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the benchmark items that it holds, copied or edited."""
+    items = spark.read.parquet(f"{tables}/benchmark.parquet")
+    return decontamination.find_leaks(spark.read.parquet(f"{tables}/documents.parquet"), items)
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document, by a model of those outside the held-out fold."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    model = language_model.train(docs.where(fold(10) != 0))
+    scored = language_model.score_texts(docs, model)
+    return scored.select("doc_id", (fold(10) == 0).alias("held_out"), *scored.columns[1:])

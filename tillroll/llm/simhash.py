@@ -96,8 +96,8 @@ def block_keys(fingerprint: Column, radius: int) -> Column:
 
 def links(nodes: DataFrame, radius: int) -> DataFrame:
     """Links (``a``, ``b``) that join all ``nodes`` (node, fingerprint) within ``radius``
-    bits, directly or through others: each set that shares a key yields at most one link
-    fewer than it has nodes."""
+    bits, directly or through others: of each set that shares a key, every node is linked
+    with the smallest that it can reach in the set."""
     keyed = nodes.select("node", "fingerprint", F.explode(block_keys(F.col("fingerprint"), radius)).alias("key"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +123,7 @@ def _linked(rows: np.ndarray, radius: int) -> pa.RecordBatch:
         key, node, fingerprint = rows
         begins = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         size = np.diff(np.append(begins, len(key)))
-        group = np.arange(len(key))  # the first row of what each row is joined with so far
+        group = np.arange(len(key))  # a row with a smaller node that each row is linked with, or itself
         # Sets of about the same size are compared together, smallest first.
         for low in 2 ** np.arange(1, 1 + int(size.max()).bit_length()):
             chosen = np.repeat((size >= low) & (size < 2 * low), size)
@@ -141,10 +141,14 @@ def _linked(rows: np.ndarray, radius: int) -> pa.RecordBatch:
                         group = group[group]
                     near = near[group[at[near]] != group[at[near + step]]]
                 for i, j in zip(at[near].tolist(), at[near + step].tolist()):
-                    if (x := _root(group, i)) != (y := _root(group, j)):
-                        group[max(x, y)] = min(x, y)
-                        a.append(node[[i]])
-                        b.append(node[[j]])
+                    x, y = _root(group, i), _root(group, j)
+                    low, high = (x, y) if node[x] <= node[y] else (y, x)
+                    group[high] = low
+        while (group != group[group]).any():
+            group = group[group]
+        joined = np.flatnonzero(node != node[group])
+        a.append(node[group[joined]])
+        b.append(node[joined])
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
 
