@@ -2,8 +2,8 @@
 
 Many voters look at a text, each for one sign: an insult, a word beginning that is far more
 common in toxic documents, or several different signs together. A generative label model
-estimates from the votes alone, without labels, how often each voter is right and which
-voters say the same thing twice, and turns the votes of a document into a probability. A
+starts from a labelled sample and estimates from the votes how often each voter is right and
+which voters say the same thing twice, and turns the votes of a document into a probability. A
 linear classifier learns these probabilities from the counts of the signs and scores all
 documents.
 """
@@ -102,17 +102,17 @@ def mine_signs(labelled: DataFrame, count: int = 60, min_share: float = 0.005, m
     return [r.head for r in telling.orderBy(F.desc(F.col("share1") - F.col("share0")), "head").limit(count).collect()]
 
 
-def label_model(votes: np.ndarray, share: float, rounds: int = 100) -> np.ndarray:
+def label_model(votes: np.ndarray, share: float, first: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Probability that each row of ``votes`` (0 or 1 by voter) is toxic, given about which
-    ``share`` of all rows is.
+    ``share`` of all rows is, and a first guess of each row's probability.
 
     The rates at which voters speak on toxic and on other rows are fitted by expectation
-    maximisation. What two voters agree on beyond that is correlation, and a voter counts for
+    maximisation, held near those of the first guess. What two voters agree on beyond that is correlation, and a voter counts for
     less the more others repeat it."""
-    posterior = np.clip(votes.mean(axis=1) / max(votes.mean(), 1e-9) * share, 0.01, 0.99)
-    weight = np.ones(votes.shape[1])
+    posterior = first
     for _ in range(rounds):
-        rates = [(votes.T @ p + 0.1) / (p.sum() + 1) for p in (posterior, 1 - posterior)]
+        both = (posterior + first, 2 - posterior - first)
+        rates = [(votes.T @ p + 0.1) / (p.sum() + 1) for p in both]
         expected = np.outer(posterior, rates[0]) + np.outer(1 - posterior, rates[1])
         rest = votes - expected
         spread = np.sqrt((rest**2).mean(axis=0)) + 1e-9
@@ -126,8 +126,8 @@ def label_model(votes: np.ndarray, share: float, rounds: int = 100) -> np.ndarra
 def train(labelled: DataFrame, sample: int = 8_000) -> ToxicityModel:
     """Learn from ``labelled`` (doc_id, text, label 1 for toxic or 0).
 
-    Labels serve to find signs and the share of toxic documents; the classifier learns from the
-    label model. At most ``sample`` documents of each label are used, by a hash of their doc_id.
+    Labels serve to find signs and to start the label model; the classifier learns from the
+    label model's probabilities. At most ``sample`` documents of each label are used, by a hash of their doc_id.
     Rows without text or label are left out; without rows of both labels every text scores as
     the share of toxic rows."""
     spark = labelled.sparkSession
@@ -145,8 +145,10 @@ def train(labelled: DataFrame, sample: int = 8_000) -> ToxicityModel:
     label = rows["label"].to_numpy()
     each = np.where(label == 1, sizes[1] / (label == 1).sum(), sizes[0] / (label == 0).sum())
     again = np.random.default_rng(0).choice(len(x), len(x), p=each / each.sum())
-    several = [x[again, -2] > np.log(k) + 1e-9 for k in (2, 3, 4)]  # 2, 3, 4 or more different words
-    posterior = label_model(np.column_stack([x[again, :-2] > 0, *several]).astype(float), share)
+    # Each sign votes, and so do 2, 3, 4 and 6 or more words with one, different or in all.
+    several = [x[again, i] > np.log(k) + 1e-9 for i in (-2, -1) for k in (2, 3, 4, 6)]
+    votes = np.column_stack([x[again, :-2] > 0, *several]).astype(float)
+    posterior = label_model(votes, share, label[again].astype(float))
     soft = [(x[i].tolist(), y, w) for i, p in zip(again, posterior.tolist()) for y, w in ((1.0, p), (0.0, 1 - p))]
     points = spark.createDataFrame(soft, "x array<double>, label double, weight double")
     fitted = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=60).fit(points.withColumn("features", array_to_vector("x")))
