@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tillroll.models import recurrent
 from tillroll.operators.features import LOOKBACK, ROLLING, WEEKLY, error_metrics, scaler_vectors, to_sales_units
 from tillroll.operators.series import join_on_keys
-from tillroll.session import broadcast_if_small, ship_library
+from tillroll.session import ship_library
 
 # Mini-batch size per grain.
 BATCH_SIZE = {WEEKLY: 8, ROLLING: 16}
@@ -191,7 +191,7 @@ def predict_one_step(samples: DataFrame, models: DataFrame, scaler: DataFrame, k
     """Forecasts and actual values of the test samples in sales units."""
     z = predict_scaled(samples, models, keys)
     actual = samples.where(F.col("Split") == "test").select(*keys, "Grain", "Date", "y")
-    vectors = broadcast_if_small(scaler_vectors(scaler, keys).select(*keys, "Grain", "SalesMean", "SalesScale"))
+    vectors = scaler_vectors(scaler, keys).select(*keys, "Grain", "SalesMean", "SalesScale")
     paired = join_on_keys(z, actual, keys, on=["Grain", "Date"])
     paired = join_on_keys(paired, vectors, keys, on=["Grain"])
     return paired.select(

@@ -17,7 +17,6 @@ from tillroll.functions.cyclical import cyclical_pair
 from tillroll.functions.dates import iso_week, monday_weekday
 from tillroll.operators.series import join_on_keys
 from tillroll.schemas import MEASURES
-from tillroll.session import broadcast_if_small
 
 WEEKLY = "weekly"
 ROLLING = "rolling"
@@ -148,7 +147,7 @@ def standardize(rows: DataFrame, scaler: DataFrame, keys: Sequence[str]) -> Data
     The statistics have one row per series and grain; they are broadcast after
     a size check and joined on the null-safe keys.
     """
-    vectors = broadcast_if_small(scaler_vectors(scaler, keys))
+    vectors = scaler_vectors(scaler, keys)
     joined = join_on_keys(rows, vectors, keys, on=["Grain"])
     features = F.zip_with(
         F.zip_with("Raw", "Means", lambda v, m: v - m), "Scales", lambda d, s: d / s
@@ -196,7 +195,7 @@ def error_metrics(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
 def naive_forecast(samples: DataFrame, scaler: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Previous-value forecast of every test sample, in sales units: the scaled
     Sales of the last row of X against y."""
-    vectors = broadcast_if_small(scaler_vectors(scaler, keys))
+    vectors = scaler_vectors(scaler, keys)
     test = samples.where(F.col("Split") == "test")
     joined = join_on_keys(test, vectors, keys, on=["Grain"])
     return joined.select(

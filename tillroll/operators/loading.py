@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import null_safe_condition
 from tillroll.operators.indexing import dense_index
-from tillroll.session import broadcast_if_small, cut_lineage
+from tillroll.session import cut_lineage
 
 MATCH_KEY = ["OrderID", "DateKey", "Sales", "CustomerID"]
 
@@ -48,7 +48,7 @@ FACT_COLUMNS = [
 
 def order_staged(staged: DataFrame, files: DataFrame) -> DataFrame:
     """Attach each staged line's ``LoadOrder`` from the file order table."""
-    order = broadcast_if_small(files.select("SourceFile", "LoadOrder"))
+    order = files.select("SourceFile", "LoadOrder")
     return staged.join(order, "SourceFile")
 
 
@@ -123,7 +123,7 @@ def fact_rows(numbered: DataFrame, categories: DataFrame, calendar: DataFrame, k
     The calendar has one row per day between fixed bounds and is broadcast; the
     category dimension is broadcast after a size check.
     """
-    cats = broadcast_if_small(categories.select("CategoryKey", "Category", "SubCategory"))
+    cats = categories.select("CategoryKey", "Category", "SubCategory")
     days = F.broadcast(calendar.select("DateKey", F.col("IsHoliday").alias("_holiday")))
     return (
         numbered.join(cats, ["Category", "SubCategory"])
@@ -222,14 +222,11 @@ def plan_batch(
     from tillroll.operators.validation import line_violations, rejected_files
 
     batch_files = files.select("SourceFile", "LoadOrder")
-    names = broadcast_if_small(batch_files.select(F.col("SourceFile").alias("source_file")))
+    names = batch_files.select(F.col("SourceFile").alias("source_file"))
     batch_lines = lines.join(names, "source_file", "left_semi")
     violations = line_violations(batch_lines, calendar_start, calendar_end)
-    # At most one name per file of the batch, so the list is bounded by the file
-    # listing, not by the lines; the lines are checked once, here.
-    rejected_names = sorted(r[0] for r in rejected_files(violations).collect() if r[0] is not None)
-    rejected = lines.sparkSession.createDataFrame([(n,) for n in rejected_names], "SourceFile string")
-    accepted = batch_lines.where(~F.col("source_file").isin(rejected_names)) if rejected_names else batch_lines
+    rejected = cut_lineage(rejected_files(violations))
+    accepted = batch_lines.join(rejected.withColumnRenamed("SourceFile", "source_file"), "source_file", "left_anti")
     staged = order_staged(stage_lines(accepted), batch_files)
     classified = cut_lineage(classify_lines(staged, existing_facts))
     added = add_categories(classified.select("Category", "SubCategory", "LoadOrder"), existing_categories)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.schemas import TOTAL
-from tillroll.session import broadcast_if_small
 
 
 def report_kpis(facts: DataFrame) -> DataFrame:
@@ -26,7 +25,7 @@ def report_category_breakdown(facts: DataFrame, categories: DataFrame) -> DataFr
     The share divides by the grand total, taken with a window over the grouped
     result, which has one row per category.
     """
-    cats = broadcast_if_small(categories.select("CategoryKey", "Category"))
+    cats = categories.select("CategoryKey", "Category")
     grouped = facts.join(cats, "CategoryKey").groupBy("Category").agg(
         F.sum("Sales").cast(TOTAL).alias("TotalSales"),
         F.sum("Profit").cast(TOTAL).alias("TotalProfit"),

@@ -27,8 +27,9 @@ def line_violations(lines: DataFrame, calendar_start: str, calendar_end: str) ->
 
     Codes: ``width`` (text longer than the layout allows, in characters),
     ``number`` (quantity not digits or beyond int; an amount that is not a plain
-    decimal or that overflows its decimal type once rounded to cents) and
-    ``calendar`` (a real order date outside the calendar bounds).
+    decimal or that overflows its decimal type once rounded to cents),
+    ``calendar`` (a real order date outside the calendar bounds) and, for lines read
+    from files, ``layout`` (column ``line``: not 21 fields, or a Row ID that is no number).
     Nulls and unreadable dates are not violations.
     """
     checks = []
@@ -48,6 +49,8 @@ def line_violations(lines: DataFrame, calendar_start: str, calendar_end: str) ->
             & ((order_date < F.lit(calendar_start).cast("date")) | (order_date > F.lit(calendar_end).cast("date"))),
         )
     )
+    if "malformed" in lines.columns:
+        checks.append(("line", "layout", F.col("malformed").isNotNull()))
     found = F.filter(
         F.array(
             *[

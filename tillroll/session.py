@@ -1,11 +1,10 @@
-"""Session-level helpers: the shared scratch folder and size-checked broadcasts."""
+"""Session-level helpers: the shared scratch folder, lineage cuts and shipping this package."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -55,22 +54,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Row bound under which a dimension-like side is broadcast. Above it the join
-# shuffles both sides.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` holds at most ``row_limit`` rows.
-
-    The check runs a count; callers pass stored or already-aggregated tables,
-    where the count is cheap. Larger sides are returned unhinted and are joined
-    by shuffle (adaptive execution may still pick a broadcast at run time).
-    """
-    n = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if n <= row_limit else df
-
-
 _SHIPPED: set[str] = set()
 
 
