@@ -2,8 +2,12 @@
 
 Lines are normalised (lower case, digits as 0, letters and digits only) and grouped by a
 hash. Different lines meet if their SimHash fingerprints share two blocks of bits, and are
-linked if the fingerprints are close and an edit distance confirms it. Of each group of
-linked lines the first occurrence stays. All of it is column expressions and joins.
+linked if the fingerprints are close and an edit distance in words confirms it. Of each group
+of linked lines the first occurrence stays. All of it is column expressions and joins.
+
+Many edited copies of one line meet in the same sets. Each set is first compared with two of
+its lines, which joins most of such copies; after that only lines that are not yet joined are
+compared with each other.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.simhash import block_keys
-from tillroll.session import cut_lineage
+from tillroll.session import cut_lineage, scratch_path
 
 HALF = (1 << 32) + 1  # the lowest bit of both 32-bit counters in a long
 
@@ -23,25 +27,23 @@ def normalised(line: Column) -> Column:
     return F.btrim(kept)
 
 
-def numbered_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, place in the document and normalised text of every line."""
+def numbered_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """doc_id, place in the document, normalised text and its hash (``node``) of every line of at
+    least ``min_words`` words, stored in the shared folder."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return lines.select("doc_id", "place", normalised(F.col("line")).alias("line"))
+    lines = lines.select("doc_id", "place", normalised(F.col("line")).alias("line"))
+    long_enough = lines.where(F.size(F.split("line", " ")) >= min_words)
+    path = scratch_path(docs.sparkSession, "lines")
+    long_enough.withColumn("node", F.xxhash64("line")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per different line: ``node`` (its hash), how often it occurs, where first, and
-    a fingerprint of its words. Two counters share a long, so that 32 sums count 64 bits."""
-    words = lines.select(
-        F.xxhash64("line").alias("node"), "doc_id", "place", F.posexplode(F.split("line", " ")).alias("at", "word")
-    ).withColumn("hash", F.xxhash64("word"))
+def line_fingerprints(lines: DataFrame) -> DataFrame:
+    """``node`` and the ``fingerprint`` of its words for every different line. Two counters share
+    a long, so that 32 sums count 64 bits."""
+    words = lines.select("node", F.explode(F.split("line", " ")).alias("word")).select("node", F.xxhash64("word").alias("hash"))
     bits = [F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(F.lit(HALF))).alias(f"bits{k}") for k in range(32)]
-    counted = words.groupBy("node").agg(
-        F.count("*").alias("words"),
-        F.count(F.when(F.col("at") == 0, 1)).alias("times"),
-        F.min(F.struct("doc_id", "place")).alias("first"),
-        *bits,
-    )
+    counted = words.groupBy("node").agg(F.count("*").alias("words"), *bits)
 
     def bit(k: int) -> Column:
         counter = F.col(f"bits{k % 32}")
@@ -51,23 +53,61 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     fingerprint = bit(0).cast("long")
     for k in range(1, 64):
         fingerprint = fingerprint.bitwiseOR(bit(k).cast("long"))
-    return counted.select("node", "times", "first", fingerprint.alias("fingerprint"))
+    return counted.select("node", fingerprint.alias("fingerprint"))
+
+
+def close(a: str, b: str, radius: int) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= radius
+
+
+def meeting_lines(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """``key``, ``node`` and ``fingerprint`` of lines that share a key with another, beside two
+    lines of the same key, ``first`` and ``last``."""
+    keyed = fingerprints.select("node", "fingerprint", F.explode(block_keys(F.col("fingerprint"), radius)).alias("key"))
+    ends = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    return cut_lineage(keyed.join(cut_lineage(ends), "key"))
+
+
+def similar_lines(lines: DataFrame, radius: int, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) that join all different lines within ``radius`` bits and an edit
+    distance of 1 - ``similarity`` of the longer one's words, directly or through others."""
+    fingerprints = cut_lineage(line_fingerprints(lines))
+    members = meeting_lines(fingerprints, radius)
+    ends = members.select("node", "fingerprint", F.explode(F.array("first", "last")).alias("end")).where("node <> end").distinct()
+    other = fingerprints.toDF("end", "end_fingerprint")
+    near = ends.join(other, "end").where(close("fingerprint", "end_fingerprint", radius))
+    joined = confirmed(near.select("node", "end"), lines, similarity)
+
+    groups = connected_components(joined)
+    labelled = members.select("key", "node", "fingerprint").join(groups, "node", "left")
+    labelled = cut_lineage(labelled.withColumn("component", F.coalesce("component", "node")))
+    sizes = labelled.groupBy("key", "component").count()
+    largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
+    open_sets = labelled.join(largest.where("groups > 1"), "key")
+    a, b = open_sets.where("component <> largest").alias("a"), open_sets.alias("b")
+    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
+    met = a.join(b, apart & close("a.fingerprint", "b.fingerprint", radius))
+    return joined.union(confirmed(met.select("a.node", F.col("b.node").alias("end")), lines, similarity))
+
+
+def confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of nodes whose lines differ in few enough words, as ``a`` and ``b``."""
+    a, b = pairs.columns
+    pairs = cut_lineage(pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    coded = lines.select("node", "line").join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    coded = cut_lineage(coded.select("node", F.size(F.split("line", " ")).alias("words"), word_codes("line").alias("codes")))
+    both = pairs.join(coded.toDF("a", "words_a", "codes_a"), "a").join(coded.toDF("b", "words_b", "codes_b"), "b")
+    allowed = F.floor((1 - similarity) * F.greatest("words_a", "words_b") + 1e-9).cast("int")
+    fitting = both.withColumn("allowed", allowed).where("abs(words_a - words_b) <= allowed")
+    return cut_lineage(fitting.where("levenshtein(codes_a, codes_b, allowed) >= 0").select("a", "b"))
 
 
-def similar_lines(distinct: DataFrame, lines: DataFrame, radius: int, similarity: float) -> DataFrame:
-    """Pairs of different lines within ``radius`` bits and an edit distance of at most
-    1 - ``similarity`` of the longer one."""
-    keyed = distinct.select("node", "fingerprint", F.explode(block_keys(F.col("fingerprint"), radius)).alias("key"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    close = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= radius
-    met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node")) & close)
-    pairs = cut_lineage(met.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = lines.withColumn("node", F.xxhash64("line")).join(wanted, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line"))
-    texts = cut_lineage(texts)
-    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    allowed = F.floor((1 - similarity) * F.greatest(F.length("line_a"), F.length("line_b")))
-    return both.where(F.levenshtein("line_a", "line_b") <= allowed).select("a", "b")
+def word_codes(line: str) -> Column:
+    """A string with one character for each word, from 15 bits of the word's hash, so that an
+    edit distance of characters counts words."""
+    code = F.transform(F.split(line, " "), lambda w: F.lpad(F.hex(F.xxhash64(w).bitwiseAND(F.lit(0x7FFF))), 4, "0"))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 5, radius: int = 3, similarity: float = 0.8) -> DataFrame:
@@ -77,15 +117,13 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5, radius: int = 3,
     without any line go; those that had none before (empty or null) stay as they are. Rows
     that repeat a doc_id count as one document, so equal ones keep the same lines. Nulls
     come first. All columns are kept, whatever their names."""
-    lines = numbered_lines(docs.select("doc_id", "text")).where(F.size(F.split("line", " ")) >= min_words)
-    distinct = cut_lineage(distinct_lines(lines))
-    groups = connected_components(similar_lines(distinct, lines, radius, similarity))
-    labelled = distinct.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    kept = labelled.groupBy("component").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).where("times > 1")
-    repeated = labelled.select("node", "component").join(kept.select("component", "kept"), "component").select("node", "kept")
+    lines = numbered_lines(docs.select("doc_id", "text"), min_words)
+    groups = connected_components(similar_lines(lines, radius, similarity))
+    placed = lines.select("doc_id", "place", "node").join(groups, "node", "left")
+    placed = placed.select("doc_id", "place", F.coalesce("component", "node").alias("component"))
+    kept = placed.groupBy("component").agg(F.min(F.struct("doc_id", "place")).alias("kept"), F.count("*").alias("times"))
     removed = (
-        lines.withColumn("node", F.xxhash64("line"))
-        .join(repeated, "node")
+        placed.join(cut_lineage(kept.where("times > 1").drop("times")), "component")
         .where(~F.struct("doc_id", "place").eqNullSafe(F.col("kept")))
         .groupBy(F.col("doc_id").alias("removed_from"))
         .agg(F.collect_set("place").alias("removed_places"))
