@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+from xxhash import xxh64_intdigest
+
 from tillroll.llm.line_dedup import remove_repeated_lines
 
 LONG = " ".join(f"term{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(120))
@@ -39,3 +43,41 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
         (0, "one line of several words here"), (1, "and more"), (2, "x"), (2, "x"),
     ]
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_many_edited_copies_match_a_comparison_of_all_pairs(spark):
+    draw = random.Random(3)
+    lines = []
+    for base in range(3):
+        words = [f"w{chr(97 + base)}{chr(97 + draw.randrange(26))}{chr(97 + draw.randrange(26))}" for _ in range(90)]
+        for _ in range(40):
+            copy = list(words)
+            for _ in range(draw.randrange(5)):
+                copy[draw.randrange(len(copy))] = "edit" + chr(97 + draw.randrange(26))
+            lines.append(copy)
+    draw.shuffle(lines)
+
+    prints = [fingerprint(line) for line in lines]
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j in range(i):
+            if (prints[i] ^ prints[j]).bit_count() <= 3 and edits(a, lines[j]) <= len(a) // 5:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id for r in remove_repeated_lines(docs).collect()} == set(group)
+    assert 3 < len(set(group)) < len(lines) / 2
+
+
+def fingerprint(words: list[str]) -> int:
+    hashes = [xxh64_intdigest(word, 42) for word in words]
+    return sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(words))
+
+
+def edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]

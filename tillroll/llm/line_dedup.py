@@ -41,19 +41,12 @@ def numbered_lines(docs: DataFrame, min_words: int) -> DataFrame:
 def line_fingerprints(lines: DataFrame) -> DataFrame:
     """``node`` and the ``fingerprint`` of its words for every different line. Two counters share
     a long, so that 32 sums count 64 bits."""
-    words = lines.select("node", F.explode(F.split("line", " ")).alias("word")).select("node", F.xxhash64("word").alias("hash"))
-    bits = [F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(F.lit(HALF))).alias(f"bits{k}") for k in range(32)]
-    counted = words.groupBy("node").agg(F.count("*").alias("words"), *bits)
-
-    def bit(k: int) -> Column:
-        counter = F.col(f"bits{k % 32}")
-        own = F.shiftrightunsigned(counter, 32) if k >= 32 else counter.bitwiseAND(F.lit((1 << 32) - 1))
-        return F.when(2 * own > F.col("words"), F.lit((1 << k) - (1 << 64 if k == 63 else 0))).otherwise(F.lit(0))
-
-    fingerprint = bit(0).cast("long")
-    for k in range(1, 64):
-        fingerprint = fingerprint.bitwiseOR(bit(k).cast("long"))
-    return counted.select("node", fingerprint.alias("fingerprint"))
+    hashes = lines.selectExpr("node", "explode(split(line, ' ')) AS word").selectExpr("node", "xxhash64(word) AS hash")
+    bits = [F.expr(f"sum(shiftrightunsigned(hash, {k}) & {HALF}L) AS bits{k}") for k in range(32)]
+    counted = hashes.groupBy("node").agg(F.count("*").alias("words"), *bits)
+    low = [f"if(2 * (bits{k} & {(1 << 32) - 1}L) > words, 1L, 0L) << {k}" for k in range(32)]
+    high = [f"if(2 * shiftrightunsigned(bits{k}, 32) > words, 1L, 0L) << {k + 32}" for k in range(32)]
+    return counted.selectExpr("node", " | ".join(f"({bit})" for bit in low + high) + " AS fingerprint")
 
 
 def close(a: str, b: str, radius: int) -> Column:
