@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from tillroll.models import recurrent as R
-from tillroll.models.forecast import fit_models, loss_history, predict_scaled
+from tillroll.models.forecast import N_FEATURES, fit_models, loss_history, predict_one_step, predict_scaled
+from tillroll.operators import features
 
 
 @pytest.mark.parametrize("kind,count", [(R.LSTM, 1617), (R.GRU, 1265)])
@@ -105,3 +106,20 @@ def test_fit_and_predict_per_series_in_spark(spark):
     assert loss_history(models, ["Region"]).count() == 6
     preds = predict_scaled(samples, models, ["Region"]).collect()
     assert len(preds) == 12 and all(np.isfinite(p.Z) for p in preds)
+
+
+def test_weeks_without_sales_have_an_actual_of_exactly_zero(spark):
+    rng = np.random.default_rng(5)
+    day = dt.date(2015, 1, 4)
+    rows = [
+        ("North", "weekly", split, day + dt.timedelta(weeks=i), [0.0 if i % 5 == 0 else float(rng.uniform(100, 900)), *rng.random(N_FEATURES - 1).tolist()])
+        for i, split in enumerate(["train"] * 40 + ["valid"] * 15 + ["test"] * 20)
+    ]
+    raw = spark.createDataFrame(rows, "Region string, Grain string, Split string, Date date, Raw array<double>")
+    scaler = features.fit_scaler(raw, ["Region"])
+    samples = features.lookback_windows(features.standardize(raw, scaler, ["Region"]), ["Region"]).cache()
+    models = fit_models(samples, ["Region"], R.GRU, max_epochs=1)
+    found = predict_one_step(samples, models, scaler, features.unscaled_sales(raw, ["Region"]), ["Region"]).collect()
+    sales = {r[3]: r[4][0] for r in rows}
+    assert found and all(r.Actual == sales[r.Date] for r in found)
+    assert any(r.Actual == 0 for r in found)

@@ -187,19 +187,20 @@ def predict_scaled(samples: DataFrame, models: DataFrame, keys: Sequence[str]) -
     )
 
 
-def predict_one_step(samples: DataFrame, models: DataFrame, scaler: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Forecasts and actual values of the test samples in sales units."""
+def predict_one_step(
+    samples: DataFrame, models: DataFrame, scaler: DataFrame, sales: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Forecasts of the test samples in sales units beside the actual ``sales`` of their rows."""
     z = predict_scaled(samples, models, keys)
-    actual = samples.where(F.col("Split") == "test").select(*keys, "Grain", "Date", "y")
     vectors = scaler_vectors(scaler, keys).select(*keys, "Grain", "SalesMean", "SalesScale")
-    paired = join_on_keys(z, actual, keys, on=["Grain", "Date"])
+    paired = join_on_keys(z, sales, keys, on=["Grain", "Date"])
     paired = join_on_keys(paired, vectors, keys, on=["Grain"])
     return paired.select(
         *keys,
         "Grain",
         "Model",
         "Date",
-        to_sales_units(F.col("y"), F.col("SalesMean"), F.col("SalesScale")).alias("Actual"),
+        F.col("Sales").alias("Actual"),
         to_sales_units(F.col("Z"), F.col("SalesMean"), F.col("SalesScale")).alias("Predicted"),
     )
 

@@ -144,8 +144,8 @@ def scaler_vectors(scaler: DataFrame, keys: Sequence[str]) -> DataFrame:
 def standardize(rows: DataFrame, scaler: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(value - Mean) / Scale`` of every feature of every split.
 
-    The statistics have one row per series and grain; they are broadcast after
-    a size check and joined on the null-safe keys.
+    The statistics have one row per series and grain and are joined on the
+    null-safe keys.
     """
     vectors = scaler_vectors(scaler, keys)
     joined = join_on_keys(rows, vectors, keys, on=["Grain"])
@@ -155,6 +155,11 @@ def standardize(rows: DataFrame, scaler: DataFrame, keys: Sequence[str]) -> Data
     return joined.select(*keys, "Grain", "Split", "Date", features.alias("Features"))
 
 
+def unscaled_sales(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``Sales`` of every feature row as it was before scaling."""
+    return rows.select(*keys, "Grain", "Date", F.col("Raw")[0].alias("Sales"))
+
+
 def lookback_windows(scaled: DataFrame, keys: Sequence[str], lookback: dict[str, int] = LOOKBACK) -> DataFrame:
     """Samples: the previous L feature rows (oldest first, float) and this row's scaled Sales.
 

@@ -10,6 +10,7 @@ the ``company_*`` jobs use no key, as the single company-wide study does.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +44,14 @@ class Study:
     def daily(self) -> DataFrame:
         return series.daily_sales(self.lines, self.keys)
 
+    @cached_property
+    def stored_daily(self) -> DataFrame:
+        """The daily series, stored once: all that follows reads it several times."""
+        return cut_lineage(self.daily)
+
     @property
     def dense(self) -> DataFrame:
-        return series.fill_daily_gaps(self.daily, self.keys)
+        return series.fill_daily_gaps(self.stored_daily, self.keys)
 
     @property
     def weekly(self) -> DataFrame:
@@ -181,6 +187,7 @@ class Forecasts:
         self.keys = s.keys
         self.scaler = cut_lineage(s.scaler)
         self.samples = cut_lineage(s.samples(self.scaler))
+        self.sales = features.unscaled_sales(s.rows, self.keys)
         frames = [forecast.fit_models(self.samples, self.keys, kind) for kind in kinds]
         models = frames[0]
         for f in frames[1:]:
@@ -197,7 +204,7 @@ class Forecasts:
 
     @property
     def predictions(self) -> DataFrame:
-        return forecast.predict_one_step(self.samples, self.models, self.scaler, self.keys)
+        return forecast.predict_one_step(self.samples, self.models, self.scaler, self.sales, self.keys)
 
     @property
     def metrics(self) -> DataFrame:
