@@ -45,6 +45,25 @@ FACT_COLUMNS = [
     "IsHoliday",
 ]
 
+# What a fact takes from a staged line.
+FACT_SOURCE = [
+    "RowID",
+    "OrderID",
+    "DateKey",
+    "Category",
+    "SubCategory",
+    "CustomerID",
+    "Segment",
+    "City",
+    "State",
+    "Region",
+    "Sales",
+    "Quantity",
+    "Discount",
+    "Profit",
+    "SourceFile",
+]
+
 
 def order_staged(staged: DataFrame, files: DataFrame) -> DataFrame:
     """Attach each staged line's ``LoadOrder`` from the file order table."""
@@ -208,6 +227,7 @@ def plan_batch(
     existing_categories: DataFrame | None = None,
     existing_facts: DataFrame | None = None,
     next_key: int | None = None,
+    numbered: bool = True,
 ) -> LoadPlan:
     """Plan the load of the given files (``SourceFile, LoadOrder``) into the warehouse.
 
@@ -216,6 +236,8 @@ def plan_batch(
     The classified lines are checkpointed once, since facts, replays and the
     audit all read them. ``next_key`` is the first free SalesKey when the caller
     knows it; otherwise the stored facts are scanned for their largest key.
+    Summaries and reports need no SalesKey: without ``numbered`` it stays null,
+    which saves the facts a sort and a stored copy.
     """
     from tillroll.operators.dimensions import new_categories as add_categories
     from tillroll.operators.staging import stage_lines
@@ -227,19 +249,24 @@ def plan_batch(
     violations = line_violations(batch_lines, calendar_start, calendar_end)
     rejected = cut_lineage(rejected_files(violations))
     accepted = batch_lines.join(rejected.withColumnRenamed("SourceFile", "source_file"), "source_file", "left_anti")
-    staged = order_staged(stage_lines(accepted), batch_files)
+    staged = order_staged(stage_lines(accepted).select(*FACT_SOURCE), batch_files)
     classified = cut_lineage(classify_lines(staged, existing_facts))
     added = add_categories(classified.select("Category", "SubCategory", "LoadOrder"), existing_categories)
     added = cut_lineage(added)
     categories = added if existing_categories is None else existing_categories.unionByName(added)
     start = 1
-    if next_key is not None:
+    if not numbered:
+        pass
+    elif next_key is not None:
         start = next_key
     elif existing_facts is not None:
         top = existing_facts.agg(F.max("SalesKey")).first()[0]
         start = (top or 0) + 1
-    numbered = number_facts(classified, start)
-    new_facts = fact_rows(numbered, categories, calendar, keep=("SourceFile", "LoadOrder", "RowID"))
+    if numbered:
+        facts = number_facts(classified, start)
+    else:
+        facts = classified.where(F.col("Fate") == FACT).withColumn("SalesKey", F.lit(None).cast("long"))
+    new_facts = fact_rows(facts, categories, calendar, keep=("SourceFile", "LoadOrder", "RowID"))
     audit = load_audit(batch_files, rejected, batch_lines, classified)
     return LoadPlan(
         files=batch_files,

@@ -31,15 +31,21 @@ def flagged_calendar(spark: SparkSession, holidays: DataFrame, start: str, end:
 
 
 def plan_full_load(
-    spark: SparkSession, inputs: Inputs, start: str = CALENDAR_START, end: str = CALENDAR_END, order: str = "name"
+    spark: SparkSession,
+    inputs: Inputs,
+    start: str = CALENDAR_START,
+    end: str = CALENDAR_END,
+    order: str = "name",
+    numbered: bool = True,
 ) -> tuple[loading.LoadPlan, DataFrame]:
     """Plan a load of every loader file into an empty warehouse.
 
-    Returns the plan and the flagged calendar it uses.
+    Returns the plan and the flagged calendar it uses. Facts have a SalesKey only
+    if ``numbered``.
     """
     calendar = flagged_calendar(spark, inputs.holiday_dates, start, end)
     files = loader_files(inputs.landed_files, order)
-    plan = loading.plan_batch(inputs.order_lines, files, calendar, start, end)
+    plan = loading.plan_batch(inputs.order_lines, files, calendar, start, end, numbered=numbered)
     return plan, calendar
 
 
@@ -92,7 +98,7 @@ def order_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category dimension after a full load."""
-    plan, _ = plan_full_load(spark, read_inputs(spark, tables_dir))
+    plan, _ = plan_full_load(spark, read_inputs(spark, tables_dir), numbered=False)
     return plan.categories
 
 
@@ -110,40 +116,40 @@ def replayed_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file run log of a full load."""
-    plan, _ = plan_full_load(spark, read_inputs(spark, tables_dir))
+    plan, _ = plan_full_load(spark, read_inputs(spark, tables_dir), numbered=False)
     return plan.audit
 
 
 def agg_monthly_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly summary of a full load."""
-    plan, calendar = plan_full_load(spark, read_inputs(spark, tables_dir))
+    plan, calendar = plan_full_load(spark, read_inputs(spark, tables_dir), numbered=False)
     return summaries.monthly_sales(plan.new_facts, calendar, plan.categories)
 
 
 def approx_monthly_order_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct orders per monthly-summary group."""
-    plan, calendar = plan_full_load(spark, read_inputs(spark, tables_dir))
+    plan, calendar = plan_full_load(spark, read_inputs(spark, tables_dir), numbered=False)
     return summaries.approx_monthly_order_count(plan.new_facts, calendar, plan.categories)
 
 
 def agg_category_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category summary of a full load."""
-    plan, _ = plan_full_load(spark, read_inputs(spark, tables_dir))
+    plan, _ = plan_full_load(spark, read_inputs(spark, tables_dir), numbered=False)
     return summaries.category_sales(plan.new_facts, plan.categories)
 
 
 def report_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    plan, _ = plan_full_load(spark, read_inputs(spark, tables_dir))
+    plan, _ = plan_full_load(spark, read_inputs(spark, tables_dir), numbered=False)
     return reports.report_kpis(plan.new_facts)
 
 
 def report_category_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    plan, _ = plan_full_load(spark, read_inputs(spark, tables_dir))
+    plan, _ = plan_full_load(spark, read_inputs(spark, tables_dir), numbered=False)
     return reports.report_category_breakdown(plan.new_facts, plan.categories)
 
 
 def report_holiday_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    plan, _ = plan_full_load(spark, read_inputs(spark, tables_dir))
+    plan, _ = plan_full_load(spark, read_inputs(spark, tables_dir), numbered=False)
     return reports.report_holiday_sales(plan.new_facts)
 
 

@@ -37,7 +37,7 @@ _TEXT_WIDTHS = [
 _DEC = r"'-?[0-9]+(\.[0-9]+)?'"
 
 
-def _order_date(col: str) -> str:
+def order_date_of(col: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({col}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
         f"THEN CAST(try_strptime({col}, '%m/%d/%Y') AS DATE) "
@@ -53,7 +53,7 @@ def _iso_date(col: str) -> str:
     )
 
 
-def _decimal(col: str, p: int, s: int) -> str:
+def decimal_of(col: str, p: int, s: int) -> str:
     return f"CASE WHEN regexp_full_match({col}, {_DEC}) THEN TRY_CAST({col} AS DECIMAL({p},{s})) END"
 
 
@@ -74,11 +74,11 @@ def _violation_selects() -> str:
     for c, (p, s) in {"sales": (10, 2), "discount": (5, 2), "profit": (10, 2)}.items():
         parts.append(
             f"SELECT source_file, row_id, '{c}', 'number' FROM lines "
-            f"WHERE {c} IS NOT NULL AND ({_decimal(c, p, s)}) IS NULL"
+            f"WHERE {c} IS NOT NULL AND ({decimal_of(c, p, s)}) IS NULL"
         )
     parts.append(
         "SELECT source_file, row_id, 'order_date', 'calendar' FROM lines "
-        f"WHERE ({_order_date('order_date')}) NOT BETWEEN DATE '2014-01-01' AND DATE '2018-12-31'"
+        f"WHERE ({order_date_of('order_date')}) NOT BETWEEN DATE '2014-01-01' AND DATE '2018-12-31'"
     )
     return "\n  UNION ALL\n  ".join(parts)
 
@@ -104,19 +104,19 @@ staged AS (
     country AS Country, city AS City, state AS State, postal_code AS PostalCode, region AS Region,
     product_id AS ProductID, category AS Category, sub_category AS SubCategory, product_name AS ProductName,
     """
-    + _decimal("sales", 10, 2)
+    + decimal_of("sales", 10, 2)
     + """ AS Sales,
     """
     + _integer("quantity")
     + """ AS Quantity,
     """
-    + _decimal("discount", 5, 2)
+    + decimal_of("discount", 5, 2)
     + """ AS Discount,
     """
-    + _decimal("profit", 10, 2)
+    + decimal_of("profit", 10, 2)
     + """ AS Profit,
     CAST(strftime(("""
-    + _order_date("order_date")
+    + order_date_of("order_date")
     + r"""), '%Y%m%d') AS INTEGER) AS DateKey,
     source_file AS SourceFile
   FROM lines WHERE source_file NOT IN (SELECT SourceFile FROM rejected)
@@ -186,33 +186,33 @@ _FACT_COLUMNS = (
 )
 
 
-def _sql(final: str, order: str = "file_name") -> str:
+def load_sql(final: str, order: str = "file_name") -> str:
     return "WITH " + _CHAIN.replace("{order}", order) + "\n" + final
 
 
 _ARRIVAL = "landed_at, file_name"
 
 # Facts of a full load in file-name order.
-LOAD_WAREHOUSE_SQL = _sql(f"SELECT {_FACT_COLUMNS} FROM facts")
+LOAD_WAREHOUSE_SQL = load_sql(f"SELECT {_FACT_COLUMNS} FROM facts")
 # The same load with files taken in landing order.
-STREAM_LOAD_WAREHOUSE_SQL = _sql(f"SELECT {_FACT_COLUMNS} FROM facts", _ARRIVAL)
-VALIDATE_SALES_FILES_SQL = _sql("SELECT * FROM violations")
-STAGE_SALES_SQL = _sql("SELECT * FROM staged")
-UNPARSED_ORDER_DATES_SQL = _sql("SELECT SourceFile, RowID, OrderDate FROM staged WHERE DateKey IS NULL")
-NEW_CATEGORIES_SQL = _sql("SELECT * FROM categories")
-AGG_MONTHLY_SALES_SQL = _sql("SELECT * FROM monthly")
-STREAM_MONTHLY_SUMMARY_SQL = _sql("SELECT * FROM monthly", _ARRIVAL)
-AGG_CATEGORY_SALES_SQL = _sql("SELECT * FROM category_summary")
-BUILD_CALENDAR_SQL = _sql("SELECT *, false AS IsHoliday FROM calendar")
-FLAG_HOLIDAYS_SQL = _sql("SELECT * FROM flagged")
-REPLAYED_LINES_SQL = _sql(
+STREAM_LOAD_WAREHOUSE_SQL = load_sql(f"SELECT {_FACT_COLUMNS} FROM facts", _ARRIVAL)
+VALIDATE_SALES_FILES_SQL = load_sql("SELECT * FROM violations")
+STAGE_SALES_SQL = load_sql("SELECT * FROM staged")
+UNPARSED_ORDER_DATES_SQL = load_sql("SELECT SourceFile, RowID, OrderDate FROM staged WHERE DateKey IS NULL")
+NEW_CATEGORIES_SQL = load_sql("SELECT * FROM categories")
+AGG_MONTHLY_SALES_SQL = load_sql("SELECT * FROM monthly")
+STREAM_MONTHLY_SUMMARY_SQL = load_sql("SELECT * FROM monthly", _ARRIVAL)
+AGG_CATEGORY_SALES_SQL = load_sql("SELECT * FROM category_summary")
+BUILD_CALENDAR_SQL = load_sql("SELECT *, false AS IsHoliday FROM calendar")
+FLAG_HOLIDAYS_SQL = load_sql("SELECT * FROM flagged")
+REPLAYED_LINES_SQL = load_sql(
     """SELECT c.SourceFile, c.RowID, c.OrderID, c.DateKey, c.Sales, c.CustomerID,
   (SELECT MIN(f.SalesKey) FROM facts f
    WHERE f.OrderID IS NOT DISTINCT FROM c.OrderID AND f.DateKey IS NOT DISTINCT FROM c.DateKey
      AND f.Sales IS NOT DISTINCT FROM c.Sales AND f.CustomerID IS NOT DISTINCT FROM c.CustomerID) AS FirstSalesKey
 FROM candidates c WHERE c.LoadOrder > c.FirstLoad"""
 )
-LOAD_AUDIT_SQL = _sql(
+LOAD_AUDIT_SQL = load_sql(
     """SELECT f.SourceFile AS FileName, f.LoadOrder,
   CASE WHEN r.SourceFile IS NOT NULL THEN 'rejected' ELSE 'loaded' END AS Status,
   CAST((SELECT COUNT(*) FROM order_lines l WHERE l.source_file = f.SourceFile) AS BIGINT) AS LinesRead,
@@ -225,34 +225,34 @@ LOAD_AUDIT_SQL = _sql(
     AS NullDateKeys
 FROM files f LEFT JOIN rejected r USING (SourceFile)"""
 )
-REPORT_KPIS_SQL = _sql(
+REPORT_KPIS_SQL = load_sql(
     """SELECT CAST(SUM(Sales) AS DECIMAL(20,2)) AS TotalRevenue, CAST(SUM(Profit) AS DECIMAL(20,2)) AS TotalProfit,
   CAST(COUNT(DISTINCT OrderID) AS BIGINT) AS OrderCount, CAST(COUNT(*) AS BIGINT) AS FactCount
 FROM facts"""
 )
-REPORT_CATEGORY_BREAKDOWN_SQL = _sql(
+REPORT_CATEGORY_BREAKDOWN_SQL = load_sql(
     """SELECT k.Category, CAST(SUM(f.Sales) AS DECIMAL(20,2)) AS TotalSales,
   CAST(SUM(f.Profit) AS DECIMAL(20,2)) AS TotalProfit,
   CAST(SUM(f.Sales) AS DOUBLE) / NULLIF(CAST((SELECT SUM(Sales) FROM facts) AS DOUBLE), 0) AS SalesShare
 FROM facts f JOIN categories k ON f.CategoryKey = k.CategoryKey GROUP BY k.Category"""
 )
-REPORT_HOLIDAY_SALES_SQL = _sql(
+REPORT_HOLIDAY_SALES_SQL = load_sql(
     """SELECT IsHoliday, CAST(SUM(Sales) AS DECIMAL(20,2)) AS TotalSales, CAST(SUM(Profit) AS DECIMAL(20,2)) AS TotalProfit,
   CAST(COUNT(DISTINCT OrderID) AS BIGINT) AS OrderCount, CAST(COUNT(DISTINCT DateKey) AS BIGINT) AS TradingDays,
   CAST(SUM(Sales) AS DECIMAL(20,2))::DOUBLE / COUNT(DISTINCT DateKey) AS SalesPerTradingDay
 FROM facts WHERE DateKey IS NOT NULL GROUP BY IsHoliday"""
 )
-REPORT_MONTHLY_TREND_SQL = _sql(
+REPORT_MONTHLY_TREND_SQL = load_sql(
     """SELECT Year, Month, MonthlySales, AVG(CAST(MonthlySales AS DOUBLE)) OVER (PARTITION BY Month) AS MonthAverage
 FROM (SELECT Year, Month, CAST(SUM(TotalSales) AS DECIMAL(20,2)) AS MonthlySales FROM monthly GROUP BY ALL)"""
 )
-REPORT_SUBCATEGORY_RANK_SQL = _sql(
+REPORT_SUBCATEGORY_RANK_SQL = load_sql(
     """SELECT Category, SubCategory, TotalSales, TotalProfit,
   CAST(rank() OVER (ORDER BY TotalSales DESC NULLS LAST) AS INTEGER) AS SalesRank,
   CAST(rank() OVER (ORDER BY TotalProfit DESC NULLS LAST) AS INTEGER) AS ProfitRank
 FROM category_summary"""
 )
-VERIFY_LOAD_COUNTS_SQL = _sql(
+VERIFY_LOAD_COUNTS_SQL = load_sql(
     """SELECT * FROM (VALUES
   ('staging_sales', 0::BIGINT),
   ('dim_holiday', (SELECT COUNT(*) FROM holiday_dates)),

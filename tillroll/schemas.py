@@ -93,16 +93,8 @@ STAGED_LINE = T.StructType(
     + [T.StructField("DateKey", T.IntegerType()), T.StructField("SourceFile", T.StringType())]
 )
 
-HOLIDAY_FILE = T.StructType(
-    [
-        T.StructField("holiday_date", T.StringType()),
-        T.StructField("holiday", T.StringType()),
-        T.StructField("week_day", T.StringType()),
-        T.StructField("month", T.StringType()),
-        T.StructField("day", T.StringType()),
-        T.StructField("year", T.StringType()),
-    ]
-)
+# Fields of the holiday file, in order.
+HOLIDAY_FILE = T.StructType([T.StructField(c, T.StringType()) for c in ["Date", "Holiday", "WeekDay", "Month", "Day", "Year"]])
 
 DIM_HOLIDAY = T.StructType(
     [
