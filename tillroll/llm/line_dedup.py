@@ -27,15 +27,21 @@ def normalised(line: Column) -> Column:
     return F.btrim(kept)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read again. Spark then knows its size and sends
+    a small table to all workers, which saves shuffling the texts it is joined with."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def numbered_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """doc_id, place in the document, normalised text and its hash (``node``) of every line of at
     least ``min_words`` words, stored in the shared folder."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = lines.select("doc_id", "place", normalised(F.col("line")).alias("line"))
     long_enough = lines.where(F.size(F.split("line", " ")) >= min_words)
-    path = scratch_path(docs.sparkSession, "lines")
-    long_enough.withColumn("node", F.xxhash64("line")).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return stored(long_enough.withColumn("node", F.xxhash64("line")), "lines")
 
 
 def line_fingerprints(lines: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def meeting_lines(fingerprints: DataFrame, radius: int) -> DataFrame:
     lines of the same key, ``first`` and ``last``."""
     keyed = fingerprints.select("node", "fingerprint", F.explode(block_keys(F.col("fingerprint"), radius)).alias("key"))
     ends = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    return cut_lineage(keyed.join(cut_lineage(ends), "key"))
+    return cut_lineage(keyed.join(stored(ends, "shared-keys"), "key"))
 
 
 def similar_lines(lines: DataFrame, radius: int, similarity: float) -> DataFrame:
@@ -87,9 +93,10 @@ def confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
     """The pairs of nodes whose lines differ in few enough words, as ``a`` and ``b``."""
     a, b = pairs.columns
     pairs = cut_lineage(pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    coded = lines.select("node", "line").join(wanted, "node", "left_semi").dropDuplicates(["node"])
-    coded = cut_lineage(coded.select("node", F.size(F.split("line", " ")).alias("words"), word_codes("line").alias("codes")))
+    wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "compared-lines")
+    found = lines.select("node", "line").join(wanted, "node", "left_semi")
+    coded = found.select("node", F.size(F.split("line", " ")).alias("words"), word_codes("line").alias("codes"))
+    coded = cut_lineage(coded.dropDuplicates(["node"]))
     both = pairs.join(coded.toDF("a", "words_a", "codes_a"), "a").join(coded.toDF("b", "words_b", "codes_b"), "b")
     allowed = F.floor((1 - similarity) * F.greatest("words_a", "words_b") + 1e-9).cast("int")
     fitting = both.withColumn("allowed", allowed).where("abs(words_a - words_b) <= allowed")
@@ -122,7 +129,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5, radius: int = 3,
         .agg(F.collect_set("place").alias("removed_places"))
     )
     own = docs.alias("own")
-    joined = own.join(removed.alias("removed"), F.col("own.doc_id").eqNullSafe(F.col("removed.removed_from")), "left")
+    joined = own.join(stored(removed, "removed-lines").alias("removed"), F.col("own.doc_id").eqNullSafe(F.col("removed.removed_from")), "left")
     places = F.col("removed.removed_places")
     left = F.filter(F.split("own.text", "\n"), lambda line, i: ~F.array_contains(places, i))
     text = F.when(places.isNull(), F.col("own.text")).otherwise(F.array_join(left, "\n")).alias("text")
