@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import random
 
-from xxhash import xxh64_intdigest
-
 from tillroll.llm.line_dedup import remove_repeated_lines
 
 LONG = " ".join(f"term{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(120))
@@ -52,16 +50,15 @@ def test_many_edited_copies_match_a_comparison_of_all_pairs(spark):
         words = [f"w{chr(97 + base)}{chr(97 + draw.randrange(26))}{chr(97 + draw.randrange(26))}" for _ in range(90)]
         for _ in range(40):
             copy = list(words)
-            for _ in range(draw.randrange(5)):
+            for _ in range(draw.choice([0, 1, 2, 3, 4, 12, 30])):
                 copy[draw.randrange(len(copy))] = "edit" + chr(97 + draw.randrange(26))
             lines.append(copy)
     draw.shuffle(lines)
 
-    prints = [fingerprint(line) for line in lines]
     group = list(range(len(lines)))
     for i, a in enumerate(lines):
         for j in range(i):
-            if (prints[i] ^ prints[j]).bit_count() <= 3 and edits(a, lines[j]) <= len(a) // 5:
+            if edits(a, lines[j]) <= len(a) // 5:
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
@@ -69,9 +66,23 @@ def test_many_edited_copies_match_a_comparison_of_all_pairs(spark):
     assert 3 < len(set(group)) < len(lines) / 2
 
 
-def fingerprint(words: list[str]) -> int:
-    hashes = [xxh64_intdigest(word, 42) for word in words]
-    return sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(words))
+def test_edited_copies_of_short_and_middling_lines_are_found(spark):
+    draw = random.Random(5)
+    lines = []
+    for n in list(range(5, 51)) * 2:
+        words = ["".join(draw.choices("abcdefgh", k=draw.randint(1, 7))) for _ in range(n)]
+        copy = list(words)
+        for _ in range(draw.randint(1, n // 5 + 1)):  # some are one edit too far
+            at = draw.randrange(len(copy))
+            copy[at : at + 1] = draw.choice([[], ["new"], [copy[at], "more"]])
+        lines += [words, copy]
+    first = [
+        i for i, a in enumerate(lines)
+        if i % 2 == 0 or len(a) < 5 or edits(a, lines[i - 1]) > max(len(a), len(lines[i - 1])) // 5
+    ]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in remove_repeated_lines(docs).collect()) == first
+    assert len(first) < 0.75 * len(lines)
 
 
 def edits(a: list[str], b: list[str]) -> int:

@@ -1,9 +1,12 @@
 """Removal of lines that occur elsewhere, exactly or with small edits.
 
 Lines are normalised (lower case, digits as 0, letters and digits only) and grouped by a
-hash. Different lines meet if their SimHash fingerprints share two blocks of bits, and are
-linked if the fingerprints are close and an edit distance in words confirms it. Of each group
-of linked lines the first occurrence stays. All of it is column expressions and joins.
+hash. Different lines are linked if their edit distance in words is small. Of each group of
+linked lines the first occurrence stays. All of it is column expressions and joins.
+
+An edit changes at most two pairs of neighbouring words. So if the word pairs of two lines are
+sorted by the same rule, lines within the edit limit share one of the first few pairs, and no
+others need to meet. Long pairs come first, as they are rarer.
 
 Many edited copies of one line meet in the same sets. Each set is first compared with two of
 its lines, which joins most of such copies; after that only lines that are not yet joined are
@@ -16,11 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.simhash import block_keys
 from tillroll.session import cut_lineage, scratch_path
 
-HALF = (1 << 32) + 1  # the lowest bit of both 32-bit counters in a long
-
 
 def normalised(line: Column) -> Column:
     kept = F.regexp_replace(F.regexp_replace(F.lower(line), r"\p{N}", "0"), r"[^\p{L}0]+", " ")
@@ -44,49 +44,73 @@ def numbered_lines(docs: DataFrame, min_words: int) -> DataFrame:
     return stored(long_enough.withColumn("node", F.xxhash64("line")), "lines")
 
 
-def line_fingerprints(lines: DataFrame) -> DataFrame:
-    """``node`` and the ``fingerprint`` of its words for every different line. Two counters share
-    a long, so that 32 sums count 64 bits."""
-    hashes = lines.selectExpr("node", "explode(split(line, ' ')) AS word").selectExpr("node", "xxhash64(word) AS hash")
-    bits = [F.expr(f"sum(shiftrightunsigned(hash, {k}) & {HALF}L) AS bits{k}") for k in range(32)]
-    counted = hashes.groupBy("node").agg(F.count("*").alias("words"), *bits)
-    low = [f"if(2 * (bits{k} & {(1 << 32) - 1}L) > words, 1L, 0L) << {k}" for k in range(32)]
-    high = [f"if(2 * shiftrightunsigned(bits{k}, 32) > words, 1L, 0L) << {k + 32}" for k in range(32)]
-    return counted.selectExpr("node", " | ".join(f"({bit})" for bit in low + high) + " AS fingerprint")
+def allowed_edits(words: Column, similarity: float) -> Column:
+    return F.floor((1 - similarity) * words + 1e-9).cast("int")
 
 
-def close(a: str, b: str, radius: int) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= radius
+def pair_keys(words: Column, similarity: float) -> Column:
+    """The first word pairs of a line, enough of them to share one with every line within the
+    edit limit, which may have a word more. A key is the pair's length, long ones first, and
+    57 bits of its hash."""
+    pairs = F.transform(
+        F.sequence(F.lit(1), F.size(words) - 1),
+        lambda i: F.concat_ws(" ", F.element_at(words, i), F.element_at(words, i + 1)),
+    )
+    keys = F.transform(
+        pairs,
+        lambda pair: F.shiftleft((63 - F.least(F.length(pair), F.lit(63))).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(pair), 7)),
+    )
+    return F.array_distinct(F.slice(F.sort_array(keys), 1, 2 * allowed_edits(F.size(words) + 1, similarity) + 1))
 
 
-def meeting_lines(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """``key``, ``node`` and ``fingerprint`` of lines that share a key with another, beside two
-    lines of the same key, ``first`` and ``last``."""
-    keyed = fingerprints.select("node", "fingerprint", F.explode(block_keys(F.col("fingerprint"), radius)).alias("key"))
-    ends = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    return cut_lineage(keyed.join(stored(ends, "shared-keys"), "key"))
+def line_profiles(lines: DataFrame) -> DataFrame:
+    """``node`` and ``profile`` of every different line: how many words it has, and 64 bits that
+    each word turns over one of. An edit changes at most two of the bits."""
+    bits = F.transform("words", lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(w).bitwiseAND(F.lit(63)).cast("int")))
+    odd = F.aggregate(bits, F.lit(0).cast("long"), lambda all_bits, bit: all_bits.bitwiseXOR(bit))
+    return lines.select("node", F.struct(F.size("words").alias("words"), odd.alias("odd")).alias("profile"))
+
+
+def close(a: str, b: str, similarity: float) -> Column:
+    """Whether the profiles leave it open that the lines are within the edit limit."""
+    allowed = allowed_edits(F.greatest(f"{a}.words", f"{b}.words"), similarity)
+    fits = F.abs(F.col(f"{a}.words") - F.col(f"{b}.words")) <= allowed
+    return fits & (F.bit_count(F.col(f"{a}.odd").bitwiseXOR(F.col(f"{b}.odd"))) <= 2 * allowed)
 
 
-def similar_lines(lines: DataFrame, radius: int, similarity: float) -> DataFrame:
-    """Links (``a``, ``b``) that join all different lines within ``radius`` bits and an edit
-    distance of 1 - ``similarity`` of the longer one's words, directly or through others."""
-    fingerprints = cut_lineage(line_fingerprints(lines))
-    members = meeting_lines(fingerprints, radius)
-    ends = members.select("node", "fingerprint", F.explode(F.array("first", "last")).alias("end")).where("node <> end").distinct()
-    other = fingerprints.toDF("end", "end_fingerprint")
-    near = ends.join(other, "end").where(close("fingerprint", "end_fingerprint", radius))
-    joined = confirmed(near.select("node", "end"), lines, similarity)
+def meeting_lines(different: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
+    """``key``, ``node`` and ``profile`` of lines that share a key with another, beside two
+    lines of the same key, ``first`` and ``last``."""
+    keyed = different.select("node", F.explode(pair_keys(F.col("words"), similarity)).alias("key")).repartition("key")
+    ends = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    return stored(keyed.join(ends, "key").join(profiles, "node"), "meeting-lines")
+
+
+def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) that join all different lines within an edit distance of
+    1 - ``similarity`` of the longer one's words, directly or through others."""
+    if not 0.75 <= similarity <= 1:  # below, short lines within the limit may share no word pair
+        raise ValueError("similarity must be from 0.75 to 1")
+    long_enough = lines.where(allowed_edits(F.size(F.split("line", " ")) + 1, similarity) > 0)
+    different = long_enough.select("node", "line").dropDuplicates(["node"])
+    different = stored(different.select("node", F.split("line", " ").alias("words")), "different-lines")
+    profiles = stored(line_profiles(different), "line-profiles")
+    members = meeting_lines(different, profiles, similarity)
+    ends = members.select("node", "profile", F.explode(F.array("first", "last")).alias("end")).where("node <> end").distinct()
+    other = profiles.toDF("end", "end_profile")
+    near = ends.join(other, "end").where(close("profile", "end_profile", similarity))
+    joined = confirmed(near.select("node", "end"), different, similarity)
 
     groups = connected_components(joined)
-    labelled = members.select("key", "node", "fingerprint").join(groups, "node", "left")
+    labelled = members.select("key", "node", "profile").join(groups, "node", "left")
     labelled = cut_lineage(labelled.withColumn("component", F.coalesce("component", "node")))
     sizes = labelled.groupBy("key", "component").count()
     largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
     open_sets = labelled.join(largest.where("groups > 1"), "key")
     a, b = open_sets.where("component <> largest").alias("a"), open_sets.alias("b")
     apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
-    met = a.join(b, apart & close("a.fingerprint", "b.fingerprint", radius))
-    return joined.union(confirmed(met.select("a.node", F.col("b.node").alias("end")), lines, similarity))
+    met = a.join(b, apart & close("a.profile", "b.profile", similarity))
+    return joined.union(confirmed(met.select("a.node", F.col("b.node").alias("end")), different, similarity))
 
 
 def confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -94,23 +118,23 @@ def confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
     a, b = pairs.columns
     pairs = cut_lineage(pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
     wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "compared-lines")
-    found = lines.select("node", "line").join(wanted, "node", "left_semi")
-    coded = found.select("node", F.size(F.split("line", " ")).alias("words"), word_codes("line").alias("codes"))
-    coded = cut_lineage(coded.dropDuplicates(["node"]))
+    found = lines.join(wanted, "node", "left_semi")
+    coded = found.select("node", F.size("words").alias("words"), word_codes("words").alias("codes"))
+    coded = cut_lineage(coded)
     both = pairs.join(coded.toDF("a", "words_a", "codes_a"), "a").join(coded.toDF("b", "words_b", "codes_b"), "b")
-    allowed = F.floor((1 - similarity) * F.greatest("words_a", "words_b") + 1e-9).cast("int")
+    allowed = allowed_edits(F.greatest("words_a", "words_b"), similarity)
     fitting = both.withColumn("allowed", allowed).where("abs(words_a - words_b) <= allowed")
     return cut_lineage(fitting.where("levenshtein(codes_a, codes_b, allowed) >= 0").select("a", "b"))
 
 
-def word_codes(line: str) -> Column:
+def word_codes(words: str) -> Column:
     """A string with one character for each word, from 15 bits of the word's hash, so that an
     edit distance of characters counts words."""
-    code = F.transform(F.split(line, " "), lambda w: F.lpad(F.hex(F.xxhash64(w).bitwiseAND(F.lit(0x7FFF))), 4, "0"))
+    code = F.transform(words, lambda w: F.lpad(F.hex(F.xxhash64(w).bitwiseAND(F.lit(0x7FFF))), 4, "0"))
     return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 5, radius: int = 3, similarity: float = 0.8) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``docs`` with each repeated line left only where it occurs first, by doc_id and place.
 
     Lines of fewer than ``min_words`` words stay: they repeat by chance. Documents left
@@ -118,7 +142,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5, radius: int = 3,
     that repeat a doc_id count as one document, so equal ones keep the same lines. Nulls
     come first. All columns are kept, whatever their names."""
     lines = numbered_lines(docs.select("doc_id", "text"), min_words)
-    groups = connected_components(similar_lines(lines, radius, similarity))
+    groups = connected_components(similar_lines(lines, similarity))
     placed = lines.select("doc_id", "place", "node").join(groups, "node", "left")
     placed = placed.select("doc_id", "place", F.coalesce("component", "node").alias("component"))
     kept = placed.groupBy("component").agg(F.min(F.struct("doc_id", "place")).alias("kept"), F.count("*").alias("times"))
