@@ -46,6 +46,15 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 0), (2, 1), (4, 2), (6, 3), (6, 4)]
 
 
+def test_many_edited_copies_beside_one_exact_copy_are_all_found(spark):
+    item = [f"term{i}" for i in range(38)]
+    edited = " ".join(w if i % 9 != 8 else "changed" for i, w in enumerate(item))
+    texts = [" ".join(item)] + [f"document {i} {edited}" for i in range(6)] + [edited, edited]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_leaks(table, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(texts)))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f g")], "item_id long, text string")

@@ -1,9 +1,10 @@
 """Passages of benchmark items in training documents, copied or edited.
 
 Runs of words of the items are seeds. A fixed-size bitmap of their hashes finds the places
-of each document that may hold one; an exact join tells the items, and only an item's rarer
-seeds count, so that a common phrase brings no candidates. A Smith-Waterman alignment of
-words then scores the document's passage around its seeds against the item.
+of each document that may hold one; an exact join tells the items. A Smith-Waterman alignment
+of words then scores the document's passage around its seeds against every item that it shares
+a seed with, unless it holds too few of the item's words for the score. Equal passages are
+aligned once.
 """
 
 from __future__ import annotations
@@ -92,27 +93,25 @@ def find_leaks(docs: DataFrame, items: DataFrame, seed_words: int = 5, min_score
 
     source = docs.select(F.col("doc_id").cast("long"), "text")
     passages = cut_lineage(source.mapInArrow(scan, "doc_id long, word long, passage string, seeds array<long>").distinct())
-    placed = passages.select("doc_id", "word", F.explode(F.array_distinct("seeds")).alias("seed"))
-    met = placed.join(rare_seeds(item_seeds, placed), "seed").select("doc_id", "word", "item_id").distinct()
-    pairs = met.join(passages.drop("seeds"), ["doc_id", "word"]).join(benchmark, "item_id")
+    different = cut_lineage(passages.select("passage", "seeds").dropDuplicates(["passage"]).withColumn("number", F.monotonically_increasing_id()))
+    placed = different.select("number", F.explode(F.array_distinct("seeds")).alias("seed"))
+    met = placed.join(item_seeds, "seed").select("number", "item_id").distinct()
+    pairs = met.join(different.drop("seeds"), "number").join(benchmark, "item_id")
 
     @F.arrow_udf("double")
     def aligned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in batches:
-            yield pa.array([align(a.split(), b.lower().split()) for a, b in zip(left.to_pylist(), right.to_pylist())], pa.float64())
-
-    scored = pairs.select("doc_id", "item_id", "word", aligned("passage", "text").alias("score"))
-    best = scored.where(F.col("score") >= min_score).groupBy("doc_id", "item_id")
-    return best.agg(F.max("score").alias("score"), F.max_by("word", F.struct("score", -F.col("word"))).alias("word"))
+            scores = [score(a.split(), b.lower().split()) for a, b in zip(left.to_pylist(), right.to_pylist())]
+            yield pa.array(scores, pa.float64())
 
+    def score(passage: list[str], item: list[str]) -> float:
+        held = set(passage)
+        return align(passage, item) if sum(word in held for word in item) / len(item) >= min_score else 0.0
 
-def rare_seeds(item_seeds: DataFrame, placed: DataFrame, times: int = 4) -> DataFrame:
-    """Each item's seeds that are in at most ``times`` as many passages as its median one. A
-    leaked item is rare by this measure however often it leaked."""
-    counts = placed.groupBy("seed").count()
-    counted = item_seeds.join(counts, "seed")
-    middle = counted.groupBy("item_id").agg(F.percentile("count", 0.5).alias("middle"))
-    return counted.join(middle, "item_id").where(F.col("count") <= times * F.col("middle")).select("seed", "item_id")
+    scored = pairs.select("passage", "item_id", aligned("passage", "text").alias("score"))
+    leaked = cut_lineage(scored.where(F.col("score") >= min_score))
+    best = passages.drop("seeds").join(leaked, "passage").groupBy("doc_id", "item_id")
+    return best.agg(F.max("score").alias("score"), F.max_by("word", F.struct("score", -F.col("word"))).alias("word"))
 
 
 def align(passage: list[str], item: list[str]) -> float:
