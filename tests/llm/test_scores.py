@@ -73,6 +73,18 @@ def test_base_scores_are_exact_and_the_model_prefers_known_pairs(spark, monkeypa
     assert rows[0].score > rows[1].score
 
 
+def test_a_model_of_many_volumes_leaves_no_count_out(spark, monkeypatch):
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(i, prose(rng)) for i in range(20)] * 2, "doc_id long, text string")
+    scores = []
+    for room in (1 << 27, 2500):
+        monkeypatch.setattr(language_model, "VOLUME_ENTRIES", room)
+        model = language_model.train(docs)
+        scores.append(sorted((r.doc_id, r.score) for r in language_model.score_texts(docs, model).collect()))
+    assert model.volumes > 1
+    assert all(a[0] == b[0] and abs(a[1] - b[1]) < 1e-6 for a, b in zip(*scores, strict=True))
+
+
 def test_language_model_on_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = language_model.train(none)

@@ -2,9 +2,12 @@
 
 Words and word pairs of the training documents are counted with Spark. The filter holds a
 count as its logarithm: an n-gram seen c times is entered with the numbers 1 to
-1 + floor(log2 c), and a reader probes 1, 2, 3 ... until one is missing. The filter has a
-fixed size, so every worker gets all of it; what does not fit is left out from the
-rarest counts up. A pair's probability is its count smoothed with that of the word alone.
+1 + floor(log2 c), and a reader probes 1, 2, 3 ... until one is missing. A pair's probability
+is its count smoothed with that of the word alone.
+
+The filter grows with the number of entries. One that is too large for a worker is split by
+word into volumes: a pair is in that of its second word. The texts are scored with one volume
+after the other, and each adds the terms of its own words.
 """
 
 from __future__ import annotations
@@ -20,11 +23,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillroll.llm.arrays import slices, words
-from tillroll.session import cut_lineage, ship_library
+from tillroll.session import cut_lineage, scratch_path, ship_library
 
 END = np.uint64(xxh64_intdigest(b"\n"))  # no word holds a line break
-PARTS, PART_BITS = 256, 20  # the filter: 256 parts of 2**20 bits, 32 MB
+PARTS, PART_BITS = 256, 20  # a volume has at least 256 parts of 2**20 bits, 32 MB
+VOLUME_ENTRIES = 1 << 27  # for which a volume takes 128 MB
 PROBES = 4
+WORD_BITS = 0xFFF  # of a hash, which a pair has from its second word
 SPARE_BITS = 8  # bits of the filter for each entry, at least
 FREQUENT = 1_000_000  # words whose exact counts every worker gets
 
@@ -35,7 +40,8 @@ class LanguageModel:
     tokens: int
     distinct: int
     frequent: Broadcast  # hashes and counts of the most frequent words, sorted by hash
-    filter: Broadcast
+    counted: DataFrame  # hash and count of every word and pair
+    volumes: int
 
 
 def coded_texts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -54,11 +60,12 @@ def pair_hashes(codes: np.ndarray) -> np.ndarray:
     """A hash of every word with the one before it; a text's first follows an end."""
     before = np.append(END, codes[:-1])
     mixed = (before * np.uint64(0x9E3779B97F4A7C15)) ^ codes
-    return (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed & np.uint64(~WORD_BITS & (1 << 64) - 1) | codes & np.uint64(WORD_BITS)
 
 
 def train(docs: DataFrame) -> LanguageModel:
-    """Count all documents of ``docs`` and build the filter. Null and empty texts are an end
+    """Count all words and pairs of ``docs``. Null and empty texts are an end
     without words; without any document the model knows nothing."""
     spark = docs.sparkSession
     ship_library(spark)
@@ -74,31 +81,35 @@ def train(docs: DataFrame) -> LanguageModel:
     grams = docs.select("text").mapInArrow(count, "size int, hash long, times long")
     counted = grams.groupBy("size", "hash").agg(F.sum("times").alias("times"))
     # A pair seen once says little more than its words do.
-    counted = cut_lineage(counted.where("size = 1 OR times > 1"))
+    path = scratch_path(spark, "word-counts")
+    counted.where("size = 1 OR times > 1").write.parquet(path)
+    counted = spark.read.parquet(path)
     counts = counted.where("size = 1").select("hash", "times")
     tokens, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("times"), "hash").limit(FREQUENT).toArrow().sort_by("hash")
     frequent = spark.sparkContext.broadcast((top["hash"].to_numpy(), top["times"].to_numpy()))
-    return LanguageModel(counts, tokens, distinct, frequent, spark.sparkContext.broadcast(build_filter(counted)))
+    return LanguageModel(counts, tokens, distinct, frequent, counted, 1 + entries(with_levels(counted)) // VOLUME_ENTRIES)
+
+
+def with_levels(counted: DataFrame) -> DataFrame:
+    return counted.select("hash", (F.floor(F.log2("times") + 1e-9) + 1).cast("int").alias("level"))
+
+
+def entries(levels: DataFrame) -> int:
+    return levels.agg(F.sum("level")).first()[0] or 0
 
 
-def build_filter(counted: DataFrame) -> np.ndarray:
-    """The bits of all parts, by part."""
-    level = (F.floor(F.log2("times") + 1e-9) + 1).cast("int")
-    levels = counted.select("hash", level.alias("level"))
-    room, least = (PARTS << PART_BITS) // SPARE_BITS, 1
-    for row in levels.groupBy("level").count().orderBy(F.desc("level")).collect():  # under 64 rows
-        room -= row.level * row["count"]
-        if room < 0:
-            least = row.level + 1
-            break
+def build_filter(model: LanguageModel, volume: int) -> np.ndarray:
+    """The bits of all parts of a volume, by part."""
+    levels = with_levels(model.counted).where(F.col("hash").bitwiseAND(F.lit(WORD_BITS)) % model.volumes == volume)
+    parts_needed = max(PARTS, 1 + (entries(levels) * SPARE_BITS >> PART_BITS))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, np.ndarray] = {}
         for batch in batches:
             hashes = batch.column("hash").to_numpy().view(np.uint64)
             level = batch.column("level").to_numpy()
-            part = hashes >> np.uint64(56)
+            part = part_of(hashes, parts_needed)
             for own in np.unique(part).tolist():
                 bits = parts.setdefault(own, np.zeros(1 << PART_BITS, bool))
                 mine, high = hashes[part == own], level[part == own]
@@ -109,13 +120,17 @@ def build_filter(counted: DataFrame) -> np.ndarray:
             packed = np.packbits(bits, bitorder="little").tobytes()
             yield pa.RecordBatch.from_pylist([{"part": own, "bits": packed}])
 
-    by_part = levels.where(F.col("level") >= least).repartition(F.shiftrightunsigned("hash", 56))
-    out = np.zeros((PARTS, 1 << PART_BITS >> 3), np.uint8)
+    by_part = levels.repartition(F.shiftrightunsigned(F.shiftrightunsigned("hash", 32) * parts_needed, 32))
+    out = np.zeros((parts_needed, 1 << PART_BITS >> 3), np.uint8)
     for row in by_part.mapInArrow(fill, "part long, bits binary").toLocalIterator():  # one row per part
         out[row.part] = np.frombuffer(row.bits, np.uint8)
     return out
 
 
+def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
 def places(hashes: np.ndarray, number: int) -> Iterator[np.ndarray]:
     """The bits within its part that hold each hash with ``number``."""
     mixed = (hashes + np.uint64(number)) * np.uint64(0x94D049BB133111EB)
@@ -126,7 +141,7 @@ def places(hashes: np.ndarray, number: int) -> Iterator[np.ndarray]:
 
 def stored_counts(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The count of each hash as the filter tells it: 0, or the middle of its power of two."""
-    part, level = (hashes >> np.uint64(56)).astype(np.int64), np.zeros(len(hashes))
+    part, level = part_of(hashes, len(bits)), np.zeros(len(hashes))
     alive, number = np.arange(len(hashes)), 1
     while len(alive):
         held = np.ones(len(alive), bool)
@@ -146,9 +161,40 @@ def score_texts(docs: DataFrame, model: LanguageModel, strength: float = 200.0)
     ``strength`` is how many words a pair's first word must have been seen with for its own
     counts to weigh as much as those of the single word. Null and empty texts have one token.
     Repeated rows are scored each."""
-    ship_library(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_library(spark)
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row"))
+    if model.volumes > 1:  # every volume must see the same row numbers
+        path = scratch_path(spark, "numbered-texts")
+        texts.write.parquet(path)
+        texts = spark.read.parquet(path)
     total = model.tokens + 0.1 * (model.distinct + 1)
-    frequent, bits, tokens = model.frequent, model.filter, model.tokens
+    scored = score_volume(texts, model, 0, strength, total)
+    for volume in range(1, model.volumes):
+        more = score_volume(texts, model, volume, strength, total).select("row", F.col("score").alias("more"))
+        scored = cut_lineage(scored.join(more, "row").withColumn("score", F.col("score") + F.col("more")).drop("more"))
+    # Words outside the frequent ones are looked up by a join; none are left if all are frequent.
+    wanted = scored.select("row", F.explode("rest").alias("hash")).groupBy("row", "hash").agg(F.count("*").alias("uses"))
+    looked = wanted.join(model.counts, "hash", "left").withColumn("times", F.coalesce("times", F.lit(0)))
+    rare = looked.groupBy("row").agg(
+        F.sum(F.when(F.col("times") > 0, F.col("uses")).otherwise(0)).alias("rare_known"),
+        F.sum(F.col("uses") * F.log10((F.col("times") + 0.1) / total)).alias("rare_base"),
+    )
+    return scored.join(rare, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        "score",
+    )
+
+
+def score_volume(texts: DataFrame, model: LanguageModel, volume: int, strength: float, total: float) -> DataFrame:
+    """Scores of ``texts`` (doc_id, text, row) as far as the words of one volume make them, and
+    what the frequent words tell: n_known, ``base`` and the ``rest`` of the words."""
+    context = texts.sparkSession.sparkContext
+    frequent, volumes, bits = model.frequent, model.volumes, context.broadcast(build_filter(model, volume))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = frequent.value
@@ -160,14 +206,18 @@ def score_texts(docs: DataFrame, model: LanguageModel, strength: float = 200.0)
                 at = np.minimum(np.searchsorted(known, signed), max(0, len(known) - 1))
                 found = known[at] == signed if len(known) else np.zeros(len(codes), bool)
                 base = np.where(found, np.log10(((times[at] if len(known) else 0) + 0.1) / total), 0.0)
-                one = stored_counts(bits.value, codes)
-                single = (one + 0.1) / total
-                before = np.append(stored_counts(bits.value, np.array([END])), one[:-1])
-                pair = np.minimum(stored_counts(bits.value, pair_hashes(codes)), np.minimum(one, before))
-                smooth = np.log10((pair + strength * single) / (before + strength))
+                after_end = np.append(END, codes)  # the first text follows an end, too
+                own = (after_end & np.uint64(WORD_BITS)) % np.uint64(volumes) == volume
+                one = np.zeros(len(after_end))
+                one[own] = stored_counts(bits.value, after_end[own])
+                before = np.where(own, np.log10(one + strength), 0.0)[:-1]
+                own, one, pair = own[1:], one[1:], np.zeros(len(codes))
+                pair[own] = np.minimum(stored_counts(bits.value, pair_hashes(codes)[own]), one[own])
+                smooth = np.where(own, np.log10(pair + strength * (one + 0.1) / total), 0.0) - before
                 rest = np.flatnonzero(~found)
                 owner = np.searchsorted(rest, np.append(starts, len(codes)))
                 columns = [
+                    batch.column("row").slice(done, len(ends)),
                     batch.column("doc_id").slice(done, len(ends)),
                     pa.array(ends - starts),
                     pa.array(np.add.reduceat(found, starts, dtype=np.int64)),
@@ -176,23 +226,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, strength: float = 200.0)
                     pa.ListArray.from_arrays(pa.array(owner, pa.int32()), pa.array(signed[rest])),
                 ]
                 done += len(ends)
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base", "score", "rest"])
+                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_tokens", "n_known", "base", "score", "rest"])
 
-    schema = "doc_id long, n_tokens long, n_known long, base double, score double, rest array<long>"
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
-    # Words outside the frequent ones are looked up by a join; none are left if all are frequent.
-    scored = cut_lineage(scored.withColumn("row", F.monotonically_increasing_id()))
-    wanted = scored.select("row", F.explode("rest").alias("hash")).groupBy("row", "hash").agg(F.count("*").alias("uses"))
-    looked = wanted.join(model.counts, "hash", "left").withColumn("times", F.coalesce("times", F.lit(0)))
-    rare = looked.groupBy("row").agg(
-        F.sum(F.when(F.col("times") > 0, F.col("uses")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("uses") * F.log10((F.col("times") + 0.1) / total)).alias("rare_base"),
-    )
-    return scored.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-        "score",
-    )
+    schema = "row long, doc_id long, n_tokens long, n_known long, base double, score double, rest array<long>"
+    scored = cut_lineage(texts.mapInArrow(score, schema))
+    bits.unpersist()
+    return scored
