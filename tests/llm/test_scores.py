@@ -85,6 +85,13 @@ def test_a_model_of_many_volumes_leaves_no_count_out(spark, monkeypatch):
     assert all(a[0] == b[0] and abs(a[1] - b[1]) < 1e-6 for a, b in zip(*scores, strict=True))
 
 
+def test_a_pair_seen_once_counts(spark):
+    model = language_model.train(spark.createDataFrame([("red fox",), ("blue owl",)], "text string"))
+    docs = spark.createDataFrame([(1, "red fox"), (2, "red owl")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, model).collect()}
+    assert scores[1] > scores[2] + 1e-6
+
+
 def test_language_model_on_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = language_model.train(none)

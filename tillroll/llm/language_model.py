@@ -80,9 +80,8 @@ def train(docs: DataFrame) -> LanguageModel:
 
     grams = docs.select("text").mapInArrow(count, "size int, hash long, times long")
     counted = grams.groupBy("size", "hash").agg(F.sum("times").alias("times"))
-    # A pair seen once says little more than its words do.
     path = scratch_path(spark, "word-counts")
-    counted.where("size = 1 OR times > 1").write.parquet(path)
+    counted.write.parquet(path)
     counted = spark.read.parquet(path)
     counts = counted.where("size = 1").select("hash", "times")
     tokens, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
