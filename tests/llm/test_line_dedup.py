@@ -43,6 +43,14 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_footers_and_scripts_without_spaces(spark):
+    chinese = "我们的网站每天都会发布新的文章和图片"
+    texts = [f"{chr(97 + i) * 12} own\nHome" for i in range(6)] + [chinese, chinese, chinese.replace("新", "好")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert found == {0: texts[0], **{i: texts[i].split("\n")[0] for i in range(1, 6)}, 6: chinese}
+
+
 def test_many_edited_copies_match_a_comparison_of_all_pairs(spark):
     draw = random.Random(3)
     lines = []
@@ -78,7 +86,7 @@ def test_edited_copies_of_short_and_middling_lines_are_found(spark):
         lines += [words, copy]
     first = [
         i for i, a in enumerate(lines)
-        if i % 2 == 0 or len(a) < 5 or edits(a, lines[i - 1]) > max(len(a), len(lines[i - 1])) // 5
+        if i % 2 == 0 or edits(a, lines[i - 1]) > max(len(a), len(lines[i - 1])) // 5
     ]
     docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
     assert sorted(r.doc_id for r in remove_repeated_lines(docs).collect()) == first

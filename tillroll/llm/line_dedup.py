@@ -22,8 +22,13 @@ from tillroll.llm.components import connected_components
 from tillroll.session import cut_lineage, scratch_path
 
 
+# Scripts that put no spaces between words: each letter counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
 def normalised(line: Column) -> Column:
-    kept = F.regexp_replace(F.regexp_replace(F.lower(line), r"\p{N}", "0"), r"[^\p{L}0]+", " ")
+    spaced = F.regexp_replace(F.lower(line), UNSPACED, " $1 ")
+    kept = F.regexp_replace(F.regexp_replace(spaced, r"\p{N}", "0"), r"[^\p{L}0]+", " ")
     return F.btrim(kept)
 
 
@@ -35,13 +40,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def numbered_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """doc_id, place in the document, normalised text and its hash (``node``) of every line of at
-    least ``min_words`` words, stored in the shared folder."""
+def numbered_lines(docs: DataFrame, min_letters: int, min_docs: int) -> DataFrame:
+    """doc_id, place in the document, normalised text and its hash (``node``) of every line that
+    has at least ``min_letters`` letters and digits or is in at least ``min_docs`` documents."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.select("doc_id", "place", normalised(F.col("line")).alias("line"))
-    long_enough = lines.where(F.size(F.split("line", " ")) >= min_words)
-    return stored(long_enough.withColumn("node", F.xxhash64("line")), "lines")
+    lines = lines.select("doc_id", "place", normalised(F.col("line")).alias("line")).where("line <> ''")
+    lines = stored(lines.withColumn("node", F.xxhash64("line")), "lines")
+    short = F.length(F.replace("line", F.lit(" "), F.lit(""))) < min_letters
+    held = lines.where(short).groupBy("node").agg(F.count_distinct("doc_id").alias("docs"))
+    common = stored(held.where(F.col("docs") >= min_docs).select("node"), "common-lines")
+    return lines.where(~short).union(lines.where(short).join(common, "node", "left_semi").select(lines.columns))
 
 
 def allowed_edits(words: Column, similarity: float) -> Column:
@@ -134,14 +142,15 @@ def word_codes(words: str) -> Column:
     return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_letters: int = 10, min_docs: int = 5, similarity: float = 0.8) -> DataFrame:
     """``docs`` with each repeated line left only where it occurs first, by doc_id and place.
 
-    Lines of fewer than ``min_words`` words stay: they repeat by chance. Documents left
+    Lines of fewer than ``min_letters`` letters and digits stay if fewer than ``min_docs``
+    documents hold them: they repeat by chance. Lines without any always stay. Documents left
     without any line go; those that had none before (empty or null) stay as they are. Rows
     that repeat a doc_id count as one document, so equal ones keep the same lines. Nulls
     come first. All columns are kept, whatever their names."""
-    lines = numbered_lines(docs.select("doc_id", "text"), min_words)
+    lines = numbered_lines(docs.select("doc_id", "text"), min_letters, min_docs)
     groups = connected_components(similar_lines(lines, similarity))
     placed = lines.select("doc_id", "place", "node").join(groups, "node", "left")
     placed = placed.select("doc_id", "place", F.coalesce("component", "node").alias("component"))
