@@ -51,6 +51,14 @@ def test_short_footers_and_scripts_without_spaces(spark):
     assert found == {0: texts[0], **{i: texts[i].split("\n")[0] for i in range(1, 6)}, 6: chinese}
 
 
+def test_other_texts_without_or_with_the_same_id_keep_their_lines(spark):
+    rows = [(k, text) for k in (None, 7) for text in (f"the shared line of all\nunique {k} beginning", f"another {k} opening\nthe shared line of all")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = "\n".join(r.text for r in remove_repeated_lines(docs).collect()).split("\n")
+    own = ["another 7 opening", "another None opening", "the shared line of all", "unique 7 beginning", "unique None beginning"]
+    assert sorted(left) == own
+
+
 def test_many_edited_copies_match_a_comparison_of_all_pairs(spark):
     draw = random.Random(3)
     lines = []

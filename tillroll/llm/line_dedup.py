@@ -41,13 +41,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered_lines(docs: DataFrame, min_letters: int, min_docs: int) -> DataFrame:
-    """doc_id, place in the document, normalised text and its hash (``node``) of every line that
+    """``row`` (doc_id and hash of the text), place in it, normalised text and its hash (``node``) of every line that
     has at least ``min_letters`` letters and digits or is in at least ``min_docs`` documents."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.select("doc_id", "place", normalised(F.col("line")).alias("line")).where("line <> ''")
+    lines = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = lines.select("row", "place", normalised(F.col("line")).alias("line")).where("line <> ''")
     lines = stored(lines.withColumn("node", F.xxhash64("line")), "lines")
     short = F.length(F.replace("line", F.lit(" "), F.lit(""))) < min_letters
-    held = lines.where(short).groupBy("node").agg(F.count_distinct("doc_id").alias("docs"))
+    held = lines.where(short).groupBy("node").agg(F.count_distinct("row").alias("docs"))
     common = stored(held.where(F.col("docs") >= min_docs).select("node"), "common-lines")
     return lines.where(~short).union(lines.where(short).join(common, "node", "left_semi").select(lines.columns))
 
@@ -148,21 +148,23 @@ def remove_repeated_lines(docs: DataFrame, min_letters: int = 10, min_docs: int
     Lines of fewer than ``min_letters`` letters and digits stay if fewer than ``min_docs``
     documents hold them: they repeat by chance. Lines without any always stay. Documents left
     without any line go; those that had none before (empty or null) stay as they are. Rows
-    that repeat a doc_id count as one document, so equal ones keep the same lines. Nulls
+    with the same doc_id and text count as one document and keep the same lines. Nulls
     come first. All columns are kept, whatever their names."""
     lines = numbered_lines(docs.select("doc_id", "text"), min_letters, min_docs)
     groups = connected_components(similar_lines(lines, similarity))
-    placed = lines.select("doc_id", "place", "node").join(groups, "node", "left")
-    placed = placed.select("doc_id", "place", F.coalesce("component", "node").alias("component"))
-    kept = placed.groupBy("component").agg(F.min(F.struct("doc_id", "place")).alias("kept"), F.count("*").alias("times"))
+    placed = lines.select("row", "place", "node").join(groups, "node", "left")
+    placed = placed.select("row", "place", F.coalesce("component", "node").alias("component"))
+    kept = placed.groupBy("component").agg(F.min(F.struct("row", "place")).alias("kept"), F.count("*").alias("times"))
     removed = (
         placed.join(cut_lineage(kept.where("times > 1").drop("times")), "component")
-        .where(~F.struct("doc_id", "place").eqNullSafe(F.col("kept")))
-        .groupBy(F.col("doc_id").alias("removed_from"))
+        .where(~F.struct("row", "place").eqNullSafe(F.col("kept")))
+        .groupBy(F.col("row").alias("removed_from"))
         .agg(F.collect_set("place").alias("removed_places"))
     )
     own = docs.alias("own")
-    joined = own.join(stored(removed, "removed-lines").alias("removed"), F.col("own.doc_id").eqNullSafe(F.col("removed.removed_from")), "left")
+    same_id = F.col("own.doc_id").eqNullSafe(F.col("removed.removed_from.doc_id"))
+    same_row = same_id & (F.xxhash64("own.text") == F.col("removed.removed_from.hash"))
+    joined = own.join(stored(removed, "removed-lines").alias("removed"), same_row, "left")
     places = F.col("removed.removed_places")
     left = F.filter(F.split("own.text", "\n"), lambda line, i: ~F.array_contains(places, i))
     text = F.when(places.isNull(), F.col("own.text")).otherwise(F.array_join(left, "\n")).alias("text")
