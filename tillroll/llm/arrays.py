@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh64_intdigest
 
 # Bytes of text handled at once; only a single longer text makes a larger slice.
 SLICE_BYTES = 2_000_000
@@ -52,7 +53,13 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
     """The words of texts (runs of anything but ASCII white space) and the number of
     words before each text, with A-Z in lower case if ``lower``."""
-    inside = (data != 32) & ((data < 9) | (data > 13))
+    found, starts = runs(data, offsets, (data != 32) & ((data < 9) | (data > 13)), lower)
+    return found, np.searchsorted(starts, offsets)
+
+
+def runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
+    """The longest runs of bytes that are ``inside``, none across two texts, and where each
+    starts in ``data``, with A-Z in lower case if ``lower``."""
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < len(data)]
@@ -62,8 +69,33 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[pa
         kept = kept + np.uint8(32) * ((kept >= 65) & (kept <= 90))
     starts = np.flatnonzero(begins)
     before = np.concatenate([[0], np.cumsum(inside)])
-    cuts = np.append(before[starts], len(kept))
-    return string_array(kept, cuts), np.searchsorted(starts, offsets)
+    return string_array(kept, np.append(before[starts], len(kept))), starts
+
+
+def hashed(found: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different strings of an array, a 64-bit hash of each, and which of them stands where."""
+    coded = found.dictionary_encode()
+    distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
+    hashes = np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct))
+    return coded.dictionary, hashes, coded.indices.to_numpy(zero_copy_only=False)
+
+
+def mixed(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
+    """A hash of two 64-bit numbers in their order."""
+    out = (a * np.uint64(0x9E3779B97F4A7C15)) ^ b
+    out = (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return out ^ (out >> np.uint64(32))
+
+
+def slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The place of each hash in a bitmap of 2**``bits`` bits."""
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set in a packed ``bitmap``."""
+    place = slots(hashes, (8 * len(bitmap)).bit_length() - 1)
+    return (bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (
     bpe,
+    collocations,
     compression_quality,
     decontamination,
     language_model,
@@ -114,3 +115,8 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     model = language_model.train(docs.where(fold(10) != 0))
     scored = language_model.score_texts(docs, model)
     return scored.select("doc_id", (fold(10) == 0).alias("held_out"), *scored.columns[1:])
+
+
+def language_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The strongest phrases of each language, with the counts behind their scores."""
+    return collocations.find_collocations(spark.read.parquet(f"{tables}/documents.parquet"))
