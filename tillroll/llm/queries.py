@@ -18,7 +18,9 @@ from tillroll.llm import (
     language_model,
     line_dedup,
     quality_rules,
+    repeated_passages,
     simhash,
+    source_divergence,
     token_files,
     toxicity,
     url_rules,
@@ -120,3 +122,21 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
 def language_collocations(spark: SparkSession, tables: str) -> DataFrame:
     """The strongest phrases of each language, with the counts behind their scores."""
     return collocations.find_collocations(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def compared_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How each source differs from the others of its language, and in which terms."""
+    return source_divergence.compare_sources(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document is repeated passages, and a digest of the rest."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeated_passages.remove_repeated_passages(docs).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
