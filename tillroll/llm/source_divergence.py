@@ -28,14 +28,16 @@ SLICE = 8_000_000  # bytes of text whose counts are added up before they leave a
 CODES = np.arange(256)
 LETTERS = (CODES >= 128) | ((CODES | 32) >= 97) & ((CODES | 32) <= 122)
 BILLION = 1_000_000_000
+Sieve = tuple[int | None, Broadcast]  # bytes of a beginning (None: the whole term), and which are left
 
 
-def beginnings(terms: pa.Array, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The different first ``size`` bytes of terms, a hash of each, and which of them each term has."""
-    return hashed(pc.binary_slice(terms.cast(pa.large_binary()), 0, size))
+def beginnings(terms: pa.Array, size: int | None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different first ``size`` bytes of terms (None: all), a hash of each, and which of them
+    each term has."""
+    return hashed(terms if size is None else pc.binary_slice(terms.cast(pa.large_binary()), 0, size))
 
 
-def surviving_terms(terms: pa.Array, langs: np.ndarray, sieves: list[tuple[int, Broadcast]]) -> np.ndarray:
+def surviving_terms(terms: pa.Array, langs: np.ndarray, sieves: list[Sieve]) -> np.ndarray:
     """For each term (row) and language (column) whether all its beginnings so far were kept."""
     alive = np.ones((len(terms), len(langs)), bool)
     for size, kept in sieves:
@@ -45,7 +47,7 @@ def surviving_terms(terms: pa.Array, langs: np.ndarray, sieves: list[tuple[int,
     return alive
 
 
-def terms_of(batch: pa.RecordBatch, sieves: list[tuple[int, Broadcast]]) -> Iterator[tuple]:
+def terms_of(batch: pa.RecordBatch, sieves: list[Sieve]) -> Iterator[tuple]:
     """For each slice of ``batch`` (lang, source, text) its different terms, hashes of the batch's
     languages, and the text and the term of every occurrence that is still in the running."""
     langs = batch.column("lang").dictionary_encode()
@@ -64,7 +66,7 @@ def terms_of(batch: pa.RecordBatch, sieves: list[tuple[int, Broadcast]]) -> Iter
         done += len(offsets) - 1
 
 
-def kept_beginnings(docs: DataFrame, sieves: list[tuple[int, Broadcast]], size: int, min_docs: int) -> DataFrame:
+def kept_beginnings(docs: DataFrame, sieves: list[Sieve], size: int | None, min_docs: int) -> DataFrame:
     """Hashes of language and first ``size`` bytes of terms that at least ``min_docs`` documents hold."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +82,7 @@ def kept_beginnings(docs: DataFrame, sieves: list[tuple[int, Broadcast]], size:
     return counted.where(F.col("docs") >= min_docs).select("hash")
 
 
-def term_counts(docs: DataFrame, sieves: list[tuple[int, Broadcast]]) -> DataFrame:
+def term_counts(docs: DataFrame, sieves: list[Sieve]) -> DataFrame:
     """``lang``, ``source``, ``term``, ``times`` and ``docs`` (how many hold it) of every term left."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +105,9 @@ def term_counts(docs: DataFrame, sieves: list[tuple[int, Broadcast]]) -> DataFra
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "times", "docs"])
 
-    counted = docs.mapInArrow(count, "lang string, source string, term string, times long, docs long")
+    # Rows are added up for each slice before they leave a task. Dealt by term, both groupings of
+    # them need no other shuffle.
+    counted = docs.mapInArrow(count, "lang string, source string, term string, times long, docs long").repartition("lang", "term")
     return counted.groupBy("lang", "source", "term").agg(F.sum("times").alias("times"), F.sum("docs").alias("docs"))
 
 
@@ -120,14 +124,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def kept_terms(docs: DataFrame, min_docs: int, levels: tuple[int, ...]) -> DataFrame:
-    """``lang``, ``source``, ``term`` and ``times`` of terms that at least ``min_docs`` documents of
-    the language hold."""
-    sieves: list[tuple[int, Broadcast]] = []
-    for size in levels:
+    """``lang`` and ``term`` of terms that at least ``min_docs`` documents of the language hold, with
+    ``used``, how often each source has it, and ``lang_times``, the sum."""
+    sieves: list[Sieve] = []
+    for size in (*levels, None):
         sieves.append((size, hash_bitmap(kept_beginnings(docs, sieves, size, min_docs))))
-    counted = stored(term_counts(docs, sieves), "term-counts")
-    enough = counted.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    return stored(counted.join(enough.select("lang", "term"), ["lang", "term"]).drop("docs"), "kept-terms")
+    by_term = term_counts(docs, sieves).groupBy("lang", "term").agg(
+        F.collect_list(F.struct("source", "times")).alias("used"), F.sum("times").alias("lang_times"), F.sum("docs").alias("docs")
+    )
+    return stored(by_term.where(F.col("docs") >= min_docs).drop("docs"), "kept-terms")
 
 
 def share(times: Column, total: Column, terms: Column) -> Column:
@@ -171,29 +176,28 @@ def compare_sources(docs: DataFrame, min_docs: int = 3, top: int = 200, levels:
     ship_library(spark)
     texts = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
     kept = kept_terms(texts, min_docs, levels)
-    in_lang = kept.groupBy("lang", "term").agg(F.sum("times").alias("lang_times"))
-    sizes = in_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_times").alias("lang_total"))
-    groups = texts.select("lang", "source").distinct().join(
-        kept.groupBy("lang", "source").agg(F.sum("times").alias("total")), ["lang", "source"], "left"
-    ).join(sizes, "lang", "left").na.fill(0, ["total", "terms", "lang_total"])
-    groups = stored(groups, "term-groups")
+    sizes = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_times").alias("lang_total"))
+    totals = kept.select("lang", F.inline("used")).groupBy("lang", "source").agg(F.sum("times").alias("total"))
+    groups = texts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
+    groups = groups.na.fill(0, ["total", "terms", "lang_total"])
 
     # The result has a row for every two sources, so a language's sources fit in a row.
     total, terms = F.col("total"), F.col("terms")
     unused = F.when(terms > 0, share(F.lit(0), total, terms)).otherwise(1)
-    rows = groups.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", unused.alias("p")))).alias("sources"))
-    shares = kept.join(groups, ["lang", "source"]).withColumn("p", share(F.col("times"), total, terms))
-    used = shares.groupBy("lang", "term").agg(F.map_from_entries(F.collect_list(F.struct("source", "p"))).alias("used"))
-    all_shares = used.join(rows, "lang").select("lang", F.transform("sources", lambda s: F.coalesce(F.col("used")[s.source], s.p)).alias("p"))
-    summed = pair_sums(all_shares)
+    rows = groups.groupBy("lang", "terms", "lang_total").agg(F.sort_array(F.collect_list(F.struct("source", "total", unused.alias("p")))).alias("sources"))
+    rows = stored(rows, "sources")
+    times = F.map_from_entries("used")
+    both = kept.withColumn("times", times).join(rows, "lang")
+    shares = F.transform("sources", lambda s: F.when(F.col("times")[s.source].isNull(), s.p).otherwise(share(F.col("times")[s.source], s.total, terms)))
+    both = both.select("lang", "term", "sources", "times", shares.alias("p"), share(F.col("lang_times"), F.col("lang_total"), terms).alias("q"))
+    summed = pair_sums(both.select("lang", "p"))
     numbered = rows.select("lang", F.posexplode("sources.source").alias("number", "source"))
     a, b = numbered.toDF("lang", "a", "source"), numbered.toDF("lang", "b", "item")
     pairs = a.join(b, "lang").where("a <> b").join(summed, ["lang", "a", "b"], "left")
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
 
-    usual = share(F.col("lang_times"), F.col("lang_total"), terms)
-    telling = shares.join(in_lang, ["lang", "term"]).withColumn("q", usual).where("p > q")
-    telling = telling.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr("(p - q) * (p - q) div q").alias("value"))
+    used = both.select("lang", "term", "q", "times", F.inline(F.arrays_zip("sources.source", "p"))).where("times[source] IS NOT NULL AND p > q")
+    telling = used.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr("(p - q) * (p - q) div q").alias("value"))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = [part.withColumn("rank", F.row_number().over(order)) for part in (pairs, telling)]
     return ranked[0].union(ranked[1].where(F.col("rank") <= top))
