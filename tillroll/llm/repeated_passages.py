@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import binary_array, gather, in_bitmap, mixed, slices, text_bytes
@@ -74,9 +74,7 @@ def digit_counts(texts: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["digit", "times"])
 
     counted = texts.select("text").mapInArrow(count, "digit long, times long")
-    path = scratch_path(texts.sparkSession, "digit-counts")
-    counted.groupBy("digit").agg(F.sum("times").alias("times")).where("times > 1").write.parquet(path)
-    return texts.sparkSession.read.parquet(path)
+    return stored(counted.groupBy("digit").agg(F.sum("times").alias("times")).where("times > 1"), "digit-counts")
 
 
 def stretches(batch: pa.RecordBatch, length: int, wanted: np.ndarray, unwanted: np.ndarray | None) -> Iterator[tuple]:
@@ -189,9 +187,7 @@ def by_single_suffixes(texts: DataFrame, length: int, crowded: Broadcast) -> Dat
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "hash", "start", "suffixes"])
 
-    path = scratch_path(texts.sparkSession, "suffixes")
-    texts.mapInArrow(suffixes, f"{PLACE}, suffixes array<long>").write.parquet(path)
-    every = texts.sparkSession.read.parquet(path)
+    every = stored(texts.mapInArrow(suffixes, f"{PLACE}, suffixes array<long>"), "suffixes")
     again = every.select(F.explode("suffixes").alias("suffix")).groupBy("suffix").count().where("count > 1")
     single = every.select("doc_id", "hash", "start", F.posexplode("suffixes").alias("further", "suffix"))
     found = single.join(again, "suffix", "left_semi").withColumn("start", F.col("start") + F.col("further"))
@@ -223,37 +219,77 @@ def cut_out(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([left, joined], ["kept", "removed"])
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 400, crowd: int = 5_000) -> DataFrame:
+def copies_and_first(texts: DataFrame) -> tuple[DataFrame, Broadcast]:
+    """Spans of all of every text (doc_id, hash, text) that occurs twice or more, and a bitmap of the
+    hashes of one row of each text. The passages of copies are repeated whatever else there is, so
+    one of them stands for all in the search."""
+    # Three numbers together tell texts apart.
+    rows = texts.select("doc_id", "hash", F.crc32("text").alias("check"), F.octet_length("text").alias("stop"))
+    rows = stored(rows, "text-hashes")
+    same = ["hash", "check", "stop"]
+    groups = rows.groupBy(*same).agg(F.min(row_hash()).alias("first"), F.count("*").alias("times"))
+    copies = rows.join(groups.where("times > 1").select(*same), same, "left_semi")
+    return copies.select("doc_id", "hash", F.lit(0).alias("start"), "stop"), hash_bitmap(groups.select("first"))
+
+
+def row_hash() -> Column:
+    return F.xxhash64("hash", "doc_id")
+
+
+def in_set(hashes: Column, bitmap: Broadcast) -> Column:
+    """Whether the bit of a hash is set."""
+
+    @F.arrow_udf("boolean")
+    def test(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array(in_bitmap(bitmap.value, batch.to_numpy().view(np.uint64)))
+
+    return test(hashes)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_repeated_passages(docs: DataFrame, length: int = 400, crowd: int = 20_000) -> DataFrame:
     """``docs`` with ``kept``, the bytes of its text outside repeated passages, and ``removed``, the
     spans (``start``, ``stop``, in bytes) between them.
 
     A passage is ``length`` bytes that also begin anywhere else, in the same text or another; all
     of its occurrences go. Passages never cross texts. Repeated rows repeat their whole text.
     Null and empty texts keep nothing and lose nothing. Other columns stay; one named
-    ``kept`` or ``removed`` is replaced. Digits with more than ``crowd`` places are sorted by single
-    suffixes over many tasks."""
+    ``kept`` or ``removed`` is replaced. One task sorts all passages around up to ``crowd`` places
+    of a digit, for which it takes about half a gigabyte; more are sorted by single suffixes over
+    many tasks."""
     spark = docs.sparkSession
     ship_library(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("hash"), "text")
     texts = texts.where(F.octet_length("text") >= length)
-    counted = digit_counts(texts, length)
+    copies, first = copies_and_first(texts)
+
+    different = texts.where(in_set(row_hash(), first))
+    counted = digit_counts(different, length)
     repeated = hash_bitmap(counted.select("digit"))
     large = counted.where(F.col("times") > crowd).select("digit")
     crowded = None if large.isEmpty() else hash_bitmap(large)
-    spans = in_one_task(texts, length, repeated, crowded)
+    spans = in_one_task(different, length, repeated, crowded).union(copies)
     if crowded is not None:
-        spans = spans.union(by_single_suffixes(texts, length, crowded))
-    path = scratch_path(spark, "repeated-spans")
-    by_text = spans.groupBy("doc_id", "hash").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    by_text.write.parquet(path)
+        spans = spans.union(by_single_suffixes(different, length, crowded))
+    found = stored(spans.groupBy("doc_id", "hash").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "repeated-spans")
 
     @F.arrow_udf("struct<kept: binary, removed: array<struct<start: int, stop: int>>>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for whole, own in batches:
             yield cut_out(whole, own)
 
-    own, found = docs.alias("own"), spark.read.parquet(path).alias("found")
+    # Only texts that may have lost something travel to their spans.
+    touched = in_set(F.xxhash64(F.xxhash64("text"), F.col("doc_id").cast("long")), hash_bitmap(found.select(row_hash())))
+    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("kept", "removed")]
+    whole = F.coalesce("text", F.lit("")).cast("binary").alias("kept")
+    untouched = docs.where(~touched).select(*columns, whole, F.expr("CAST(array() AS array<struct<start: int, stop: int>>)").alias("removed"))
+    own, found = docs.where(touched).alias("own"), found.alias("found")
     same = F.col("own.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.xxhash64("own.text") == F.col("found.hash"))
     joined = own.join(found, same, "left").select("own.*", cut("own.text", "found.spans").alias("_cut"))
-    columns = [c for c in docs.columns if c not in ("kept", "removed")]
-    return joined.select(*(F.col(f"`{c}`") for c in columns), "_cut.kept", "_cut.removed")
+    return untouched.union(joined.select(*columns, "_cut.kept", "_cut.removed"))
