@@ -8,18 +8,33 @@ import re
 from collections import Counter
 
 from tillroll.llm import compression_quality, language_model, toxicity
+from tillroll.llm.samples import draw_texts
 
 
 def prose(rng: random.Random, n: int = 80) -> str:
     return " ".join("".join(rng.choices("aeioulmnrst", k=rng.randint(2, 8))) for _ in range(n))
 
 
+def train(package, labelled):
+    return package.train(labelled.select("doc_id", "text"), labelled.select("doc_id", "label"))
+
+
+def test_samples_depend_on_ids_alone_and_have_about_the_size_asked_for(spark):
+    rows = [(i, f"text {i}", int(i % 4 == 0)) for i in range(4000)] + [(None, "x", 1), (5000, None, 1), (5001, "y", None)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    drawn = [draw_texts(docs.drop("label"), docs.select("doc_id", "label"), 300) for docs in (labelled, labelled.repartition(7))]
+    samples = [sorted(tuple(r) for r in sample.select("doc_id", "text", "label").collect()) for sample, _ in drawn]
+    assert samples[0] == samples[1] and drawn[0][1] == {0: 3000, 1: 1001}
+    assert all(240 < sum(r[2] == label for r in samples[0]) < 360 for label in (0, 1))
+    assert all(r in set(rows) for r in samples[0])
+
+
 def test_quality_scores_tell_new_texts_apart(spark):
     rng = random.Random(1)
     good = [prose(rng) for _ in range(120)]
     bad = [" ".join(w.upper() + "!!" for w in prose(rng).split()) for _ in range(120)]
     rows = [(i, t, int(i % 2 == 0)) for i, t in enumerate(x for pair in zip(good, bad) for x in pair)]
-    model = compression_quality.train(spark.createDataFrame(rows[:160] + [(999, None, 1)], "doc_id long, text string, label int"))
+    model = train(compression_quality, spark.createDataFrame(rows[:160] + [(999, None, 1)], "doc_id long, text string, label int"))
     asked = spark.createDataFrame(rows[160:] + [(500, None, 1), (501, "", 1)], "doc_id long, text string, label int")
     scored = asked.select("doc_id", "label", model.score(spark, "text").alias("score")).collect()
     assert all(0 <= r.score <= 1 for r in scored)
@@ -36,7 +51,7 @@ def test_toxicity_scores_tell_new_texts_apart(spark):
             for _ in range(5):
                 words.insert(rng.randrange(len(words)), rng.choice(["idiot", "scum", "stupid", "zorgelix"]))
         rows.append((i, " ".join(words), int(i % 5 == 0)))
-    model = toxicity.train(spark.createDataFrame(rows[:200], "doc_id long, text string, label int"))
+    model = train(toxicity, spark.createDataFrame(rows[:200], "doc_id long, text string, label int"))
     assert any(s.startswith("zorge") for s in model.signs)
     asked = spark.createDataFrame(rows[200:] + [(900, None, 0), (901, "", 0)], "doc_id long, text string, label int")
     scored = asked.select("label", model.score(spark, "text").alias("score")).collect()
@@ -47,7 +62,7 @@ def test_models_without_labels_give_a_constant(spark):
     none = spark.createDataFrame([], "doc_id long, text string, label int")
     texts = spark.createDataFrame([("some text",), (None,)], "text string")
     for package in (compression_quality, toxicity):
-        scores = {r[0] for r in texts.select(package.train(none).score(spark, "text")).collect()}
+        scores = {r[0] for r in texts.select(train(package, none).score(spark, "text")).collect()}
         assert len(scores) == 1 and 0 <= scores.pop() <= 1
 
 

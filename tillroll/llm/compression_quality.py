@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import slices
+from tillroll.llm.samples import draw_texts
 from tillroll.session import cut_lineage, ship_library
 
 PASSAGE = 2_000  # bytes compressed at once
@@ -80,32 +81,26 @@ def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict:
     return zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
-def train(labelled: DataFrame, sample: int = 4_000, dictionary_bytes: int = 110_000) -> QualityModel:
-    """Fit dictionaries and curve on ``labelled`` (doc_id, text, label 1 or 0).
+def train(docs: DataFrame, labels: DataFrame, sample: int = 4_000, dictionary_bytes: int = 110_000) -> QualityModel:
+    """Fit dictionaries and curve on ``docs`` (doc_id, text) and ``labels`` (doc_id, label 1 or 0).
 
-    At most ``sample`` documents of each label are used for the dictionaries, one passage
+    About ``sample`` documents of each label are used for the dictionaries, one passage
     of each, and as many others for the curve; which ones depends on their doc_id alone.
     Rows without text or label are left out. If only one label occurs, every text scores as
     that label's share of the rows, which is 0 or 1; without any rows, 0.5."""
-    spark = labelled.sparkSession
-    known = labelled.where("label IS NOT NULL AND text IS NOT NULL").select(
-        "doc_id", "text", F.col("label").cast("int").alias("label"), (F.xxhash64("doc_id") % 2 == 0).alias("for_curve")
-    )
-    parts = {}
-    for label in (0, 1):
-        for curve in (False, True):
-            own = known.where((F.col("label") == label) & (F.col("for_curve") == curve))
-            parts[label, curve] = own.orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id", "text").limit(sample)
+    spark = docs.sparkSession
+    drawn, counts = draw_texts(docs, labels, 2 * sample)
+    for_curve = F.xxhash64("doc_id") % 2 == 0
 
     def dictionary(label: int) -> bytes:
         middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - PASSAGE // 4)
-        rows = parts[label, False].select(F.substring("text", middle, F.lit(PASSAGE // 2)).alias("passage")).collect()
-        return spread([r.passage.encode() for r in rows], dictionary_bytes)
+        own = drawn.where(~for_curve & (F.col("label") == label))
+        rows = own.select(F.xxhash64("doc_id", "text").alias("order"), F.substring("text", middle, F.lit(PASSAGE // 2)).alias("passage")).collect()
+        return spread([r.passage.encode() for r in sorted(rows)], dictionary_bytes)
 
     good, bad = dictionary(1), dictionary(0)
-    curve = parts[0, True].union(parts[1, True])
+    curve = drawn.where(for_curve)
     shares = curve.groupBy("label").count().collect()
-    counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     if len(shares) < 2 or not good or not bad:
         share = counts.get(1, 0) / max(1, sum(counts.values())) if counts else 0.5
         return QualityModel(good or b" ", bad or b" ", [0.0] * 3, float(np.log((share + 1e-9) / (1 - share + 1e-9))))

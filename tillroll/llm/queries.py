@@ -73,24 +73,23 @@ def fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
-def labelled_documents(spark: SparkSession, tables: str, label: str) -> DataFrame:
-    """doc_id, text and one label of the documents that have labels."""
-    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", F.col(label).alias("label"))
-    return spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").join(labels, "doc_id")
+def labels_of(spark: SparkSession, tables: str, label: str) -> DataFrame:
+    """doc_id and one of the labels."""
+    return spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", F.col(label).alias("label"))
 
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Probability that each document is good, learnt outside the held-out fold."""
-    model = compression_quality.train(labelled_documents(spark, tables, "quality").where(fold(5) != 0))
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    model = compression_quality.train(docs, labels_of(spark, tables, "quality").where(fold(5) != 0))
     scored = docs.select("doc_id", (fold(5) == 0).alias("held_out"), model.score(spark, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Probability that each document is toxic, learnt outside the held-out fold."""
-    model = toxicity.train(labelled_documents(spark, tables, "toxic").where(fold(4) != 2))
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    model = toxicity.train(docs, labels_of(spark, tables, "toxic").where(fold(4) != 2))
     scored = docs.select("doc_id", (fold(4) == 2).alias("held_out"), model.score(spark, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

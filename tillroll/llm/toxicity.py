@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import slices, words
-from tillroll.session import cut_lineage, ship_library
+from tillroll.llm.samples import draw_texts
+from tillroll.session import ship_library
 
 # English insults, by theme: wits, worth, disgust, mockery.
 INSULTS = (
@@ -123,23 +124,21 @@ def label_model(votes: np.ndarray, share: float, first: np.ndarray, rounds: int
     return posterior
 
 
-def train(labelled: DataFrame, sample: int = 8_000) -> ToxicityModel:
-    """Learn from ``labelled`` (doc_id, text, label 1 for toxic or 0).
+def train(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> ToxicityModel:
+    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, label 1 for toxic or 0).
 
     Labels serve to find signs and to start the label model; the classifier learns from the
-    label model's probabilities. At most ``sample`` documents of each label are used, by a hash of their doc_id.
-    Rows without text or label are left out; without rows of both labels every text scores as
-    the share of toxic rows."""
-    spark = labelled.sparkSession
-    known = labelled.where("text IS NOT NULL AND label IS NOT NULL").select("doc_id", "text", F.col("label").cast("int"))
-    sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    label model's probabilities. About ``sample`` documents of each label are used, by a hash of
+    their doc_id. Rows without text or label are left out; without rows of both labels every text
+    scores as the share of toxic rows."""
+    spark = docs.sparkSession
+    drawn, sizes = draw_texts(docs, labels, sample)
     share = min(max((sizes.get(1, 0)) / max(1, sum(sizes.values())), 1e-6), 1 - 1e-6)
-    if len(sizes) < 2:
+    if drawn.select("label").distinct().count() < 2:
         return ToxicityModel(["\n"], [0.0] * 3, float(np.log(share / (1 - share))))
-    parts = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample) for k in (0, 1)]
-    drawn = cut_lineage(parts[0].union(parts[1]))
     signs = list(dict.fromkeys(INSULTS + mine_signs(drawn)))
-    rows = drawn.select("label", sign_features(spark, "text", signs).alias("x")).toArrow()  # at most 2 * sample
+    rows = drawn.select("label", sign_features(spark, "text", signs).alias("x"), "doc_id").toArrow()  # about 2 * sample
+    rows = rows.sort_by("doc_id")
     x = np.array(rows["x"].to_pylist())
     # Rows are drawn again so that toxic ones have their share of all.
     label = rows["label"].to_numpy()
