@@ -20,7 +20,7 @@ MIN_QUALITY = 0.3
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the compression classifier finds unlikely to be good."""
-    model = compression_quality.train(queries.labelled_documents(spark, sf_dir, "quality"))
+    model = compression_quality.train(spark.read.parquet(f"{sf_dir}/documents.parquet"), queries.labels_of(spark, sf_dir, "quality"))
     return docs.where(model.score(spark, "text") >= MIN_QUALITY)
 
 
