@@ -108,12 +108,12 @@ def label_model(votes: np.ndarray, share: float, first: np.ndarray, rounds: int
     ``share`` of all rows is, and a first guess of each row's probability.
 
     The rates at which voters speak on toxic and on other rows are fitted by expectation
-    maximisation, held near those of the first guess. What two voters agree on beyond that is correlation, and a voter counts for
-    less the more others repeat it."""
+    maximisation, from the votes alone once the first guess has told which side is which. What two
+    voters agree on beyond that is correlation, and a voter counts for less the more others repeat
+    it."""
     posterior = first
     for _ in range(rounds):
-        both = (posterior + first, 2 - posterior - first)
-        rates = [(votes.T @ p + 0.1) / (p.sum() + 1) for p in both]
+        rates = [(votes.T @ p + 0.1) / (p.sum() + 1) for p in (posterior, 1 - posterior)]
         expected = np.outer(posterior, rates[0]) + np.outer(1 - posterior, rates[1])
         rest = votes - expected
         spread = np.sqrt((rest**2).mean(axis=0)) + 1e-9
