@@ -164,12 +164,12 @@ def _predict_group(keys: Sequence[str]):
     return run
 
 
-def predict_scaled(samples: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Scaled one-step forecasts of every 'ok' model for every test sample of its
-    series and grain. Samples and models meet in a cogroup on the series key, so
+def predict_scaled(samples: DataFrame, models: DataFrame, keys: Sequence[str], split: str = "test") -> DataFrame:
+    """Scaled one-step forecasts of every 'ok' model for every sample of its
+    series and grain in one split. Samples and models meet in a cogroup on the series key, so
     weights travel once per group rather than once per sample."""
     ship_library(samples.sparkSession)
-    test = samples.where(F.col("Split") == "test").select(*keys, "Grain", "Date", "X", "y")
+    test = samples.where(F.col("Split") == split).select(*keys, "Grain", "Date", "X", "y")
     ok = models.where(F.col("Status") == "ok").select(*keys, "Grain", "Model", "Status", "Weights")
     schema = T.StructType(
         _key_fields(samples, keys)
@@ -188,17 +188,29 @@ def predict_scaled(samples: DataFrame, models: DataFrame, keys: Sequence[str]) -
 
 
 def predict_one_step(
-    samples: DataFrame, models: DataFrame, scaler: DataFrame, sales: DataFrame, keys: Sequence[str]
+    samples: DataFrame,
+    models: DataFrame,
+    scaler: DataFrame,
+    sales: DataFrame,
+    keys: Sequence[str],
+    split: str = "test",
 ) -> DataFrame:
-    """Forecasts of the test samples in sales units beside the actual ``sales`` of their rows."""
-    z = predict_scaled(samples, models, keys)
+    """Forecasts of the samples of a split in sales units beside the actual ``sales`` of their rows."""
+    return beside_actual(predict_scaled(samples, models, keys, split), scaler, sales, keys)
+
+
+def beside_actual(
+    scaled: DataFrame, scaler: DataFrame, sales: DataFrame, keys: Sequence[str], more: Sequence[str] = ()
+) -> DataFrame:
+    """Scaled forecasts (``Z``) in sales units beside the actual ``sales`` of their rows."""
     vectors = scaler_vectors(scaler, keys).select(*keys, "Grain", "SalesMean", "SalesScale")
-    paired = join_on_keys(z, sales, keys, on=["Grain", "Date"])
+    paired = join_on_keys(scaled, sales, keys, on=["Grain", "Date"])
     paired = join_on_keys(paired, vectors, keys, on=["Grain"])
     return paired.select(
         *keys,
         "Grain",
         "Model",
+        *more,
         "Date",
         F.col("Sales").alias("Actual"),
         to_sales_units(F.col("Z"), F.col("SalesMean"), F.col("SalesScale")).alias("Predicted"),

@@ -183,7 +183,7 @@ class Forecasts:
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, keys: Sequence[str] = SERIES_KEYS, kinds=(LSTM, GRU)):
-        s = Study(spark, tables_dir, keys)
+        s = self.study = Study(spark, tables_dir, keys)
         self.keys = s.keys
         self.scaler = cut_lineage(s.scaler)
         self.samples = cut_lineage(s.samples(self.scaler))
