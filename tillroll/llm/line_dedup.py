@@ -4,9 +4,11 @@ Lines are normalised (lower case, digits as 0, letters and digits only) and grou
 hash. Different lines are linked if their edit distance in words is small. Of each group of
 linked lines the first occurrence stays. All of it is column expressions and joins.
 
-An edit changes at most two pairs of neighbouring words. So if the word pairs of two lines are
-sorted by the same rule, lines within the edit limit share one of the first few pairs, and no
-others need to meet. Long pairs come first, as they are rarer.
+Lines meet if they share two of their ``RARE`` rarest words, taking long words for rare. By the
+pigeonhole principle, lines up to RARE - 2 edits apart always do. Lines long enough for more edits
+also meet if they share a run of ``RUN`` words among the ``RUNS`` of theirs with the smallest hashes,
+which nearly all within the limit do. Texts don't travel: a line is compared by a string that has
+one character for each word.
 
 Many edited copies of one line meet in the same sets. Each set is first compared with two of
 its lines, which joins most of such copies; after that only lines that are not yet joined are
@@ -15,21 +17,24 @@ compared with each other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.session import cut_lineage, scratch_path
 
+RARE = 5
+RUN, RUNS = 4, 8
 
-# Scripts that put no spaces between words: each letter counts as a word.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# Letters of scripts that put no spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese):
+# each counts as a word. Plain ranges are many times faster than the names of the scripts.
+UNSPACED = "([\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u4DBF\\u4E00-\\u9FFF\\uF900-\\uFAFF])"
 
 
-def normalised(line: Column) -> Column:
-    spaced = F.regexp_replace(F.lower(line), UNSPACED, " $1 ")
-    kept = F.regexp_replace(F.regexp_replace(spaced, r"\p{N}", "0"), r"[^\p{L}0]+", " ")
-    return F.btrim(kept)
+def normalised(text: Column) -> Column:
+    """``text`` in lower case with digits as 0 and a space for all else but letters and line breaks."""
+    spaced = F.regexp_replace(F.lower(text), UNSPACED, " $1 ")
+    return F.regexp_replace(F.translate(spaced, "123456789", "000000000"), r"[^\p{L}0\n]+", " ")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -41,107 +46,83 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered_lines(docs: DataFrame, min_letters: int, min_docs: int) -> DataFrame:
-    """``row`` (doc_id and hash of the text), place in it, normalised text and its hash (``node``) of every line that
-    has at least ``min_letters`` letters and digits or is in at least ``min_docs`` documents."""
-    lines = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.select("row", "place", normalised(F.col("line")).alias("line")).where("line <> ''")
-    lines = stored(lines.withColumn("node", F.xxhash64("line")), "lines")
-    short = F.length(F.replace("line", F.lit(" "), F.lit(""))) < min_letters
-    held = lines.where(short).groupBy("node").agg(F.count_distinct("row").alias("docs"))
+    """``row`` (doc_id and hash of the text), ``place`` in it, hash (``node``), word count, word codes and
+    ``keys`` of every line that has at least ``min_letters`` letters and digits or is in at least
+    ``min_docs`` documents."""
+    row = F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row")
+    lines = docs.select(row, F.posexplode(F.split(normalised(F.col("text")), "\n")).alias("place", "line"))
+    lines = lines.select("row", "place", F.btrim("line").alias("line")).where("line <> ''")
+    words = F.transform(F.split("line", " "), ranked_hash)
+    # Inside the function the hashes are a value, computed once.
+    made = F.transform(F.array(words), lambda h: F.struct(F.size(h).alias("words"), word_codes(h).alias("codes"), line_keys(h).alias("keys")))
+    lines = lines.select("row", "place", F.xxhash64("line").alias("node"), F.length("line").alias("length"), F.inline(made))
+    lines = stored(lines.withColumn("short", F.col("length") - F.col("words") + 1 < min_letters).drop("length"), "lines")
+    held = lines.where("short").groupBy("node").agg(F.count_distinct("row").alias("docs"))
     common = stored(held.where(F.col("docs") >= min_docs).select("node"), "common-lines")
-    return lines.where(~short).union(lines.where(short).join(common, "node", "left_semi").select(lines.columns))
+    return lines.where("NOT short").union(lines.where("short").join(common, "node", "left_semi").select(lines.columns))
 
 
-def allowed_edits(words: Column, similarity: float) -> Column:
-    return F.floor((1 - similarity) * words + 1e-9).cast("int")
-
-
-def pair_keys(words: Column, similarity: float) -> Column:
-    """The first word pairs of a line, enough of them to share one with every line within the
-    edit limit, which may have a word more. A key is the pair's length, long ones first, and
-    57 bits of its hash."""
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.size(words) - 1),
-        lambda i: F.concat_ws(" ", F.element_at(words, i), F.element_at(words, i + 1)),
-    )
-    keys = F.transform(
-        pairs,
-        lambda pair: F.shiftleft((63 - F.least(F.length(pair), F.lit(63))).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(pair), 7)),
-    )
-    return F.array_distinct(F.slice(F.sort_array(keys), 1, 2 * allowed_edits(F.size(words) + 1, similarity) + 1))
+def ranked_hash(word: Column) -> Column:
+    """57 bits of a word's hash below its length, long words first in order."""
+    length = F.least(F.length(word), F.lit(63))
+    return F.shiftleft((63 - length).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 7))
 
 
-def line_profiles(lines: DataFrame) -> DataFrame:
-    """``node`` and ``profile`` of every different line: how many words it has, and 64 bits that
-    each word turns over one of. An edit changes at most two of the bits."""
-    bits = F.transform("words", lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(w).bitwiseAND(F.lit(63)).cast("int")))
-    odd = F.aggregate(bits, F.lit(0).cast("long"), lambda all_bits, bit: all_bits.bitwiseXOR(bit))
-    return lines.select("node", F.struct(F.size("words").alias("words"), odd.alias("odd")).alias("profile"))
+def line_keys(hashes: Column) -> Column:
+    """A key for every two of the rarest words of a line and, if it is long, for some of its runs."""
+    rare = F.slice(F.array_sort(F.array_distinct(hashes)), 1, RARE)
+    pairs = F.flatten(F.transform(rare, lambda a, i: F.transform(F.slice(rare, 1, i), lambda b: F.xxhash64(a, b))))
+    starts = F.sequence(F.lit(0), F.size(hashes) - RUN)
+    runs = F.transform(starts, lambda i: F.xxhash64(*(F.get(hashes, i + k) for k in range(RUN))))
+    few = F.slice(F.array_sort(F.array_distinct(runs)), 1, RUNS)
+    return F.when(F.size(hashes) < 5 * (RARE - 1), pairs).otherwise(F.concat(pairs, few))
 
 
-def close(a: str, b: str, similarity: float) -> Column:
-    """Whether the profiles leave it open that the lines are within the edit limit."""
-    allowed = allowed_edits(F.greatest(f"{a}.words", f"{b}.words"), similarity)
-    fits = F.abs(F.col(f"{a}.words") - F.col(f"{b}.words")) <= allowed
-    return fits & (F.bit_count(F.col(f"{a}.odd").bitwiseXOR(F.col(f"{b}.odd"))) <= 2 * allowed)
+def word_codes(hashes: Column) -> Column:
+    """A string with one character for each word, from 8 bits of the word's hash, so that an edit
+    distance of characters counts words."""
+    return F.array_join(F.transform(hashes, lambda h: F.char(h.bitwiseAND(F.lit(0xFF)))), "")
 
 
-def meeting_lines(different: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
-    """``key``, ``node`` and ``profile`` of lines that share a key with another, beside two
-    lines of the same key, ``first`` and ``last``."""
-    keyed = different.select("node", F.explode(pair_keys(F.col("words"), similarity)).alias("key")).repartition("key")
-    ends = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    return stored(keyed.join(ends, "key").join(profiles, "node"), "meeting-lines")
+def allowed_edits(words: Column, similarity: float) -> Column:
+    return F.floor((1 - similarity) * words + 1e-9).cast("int")
 
 
 def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
-    """Links (``a``, ``b``) that join all different lines within an edit distance of
-    1 - ``similarity`` of the longer one's words, directly or through others."""
-    if not 0.75 <= similarity <= 1:  # below, short lines within the limit may share no word pair
+    """Links (``a``, ``b``) that join different lines within an edit distance of 1 - ``similarity`` of
+    the longer one's words, directly or through others."""
+    if not 0.75 <= similarity <= 1:  # below, short lines within the limit may share no two words
         raise ValueError("similarity must be from 0.75 to 1")
-    long_enough = lines.where(allowed_edits(F.size(F.split("line", " ")) + 1, similarity) > 0)
-    different = long_enough.select("node", "line").dropDuplicates(["node"])
-    different = stored(different.select("node", F.split("line", " ").alias("words")), "different-lines")
-    profiles = stored(line_profiles(different), "line-profiles")
-    members = meeting_lines(different, profiles, similarity)
-    ends = members.select("node", "profile", F.explode(F.array("first", "last")).alias("end")).where("node <> end").distinct()
-    other = profiles.toDF("end", "end_profile")
-    near = ends.join(other, "end").where(close("profile", "end_profile", similarity))
-    joined = confirmed(near.select("node", "end"), different, similarity)
-
-    groups = connected_components(joined)
-    labelled = members.select("key", "node", "profile").join(groups, "node", "left")
+    long_enough = lines.where(allowed_edits(F.col("words") + 1, similarity) > 0)
+    own = Window.partitionBy("key")
+    keyed = long_enough.select("node", F.explode("keys").alias("key"))
+    ends = keyed.withColumn("first", F.min("node").over(own)).withColumn("last", F.max("node").over(own))
+    members = stored(ends.where("first < last").distinct(), "meeting-lines")
+    met = stored(members.select("node").distinct(), "met-lines")
+    coded = stored(long_enough.select("node", "words", "codes").join(met, "node", "left_semi").dropDuplicates(["node"]), "compared-lines")
+
+    near = members.select("node", F.explode(F.array("first", "last")).alias("end")).where("node <> end")
+    joined = confirmed(near, coded, similarity)
+    labelled = members.select("key", "node").join(connected_components(joined), "node", "left")
     labelled = cut_lineage(labelled.withColumn("component", F.coalesce("component", "node")))
     sizes = labelled.groupBy("key", "component").count()
     largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
     open_sets = labelled.join(largest.where("groups > 1"), "key")
     a, b = open_sets.where("component <> largest").alias("a"), open_sets.alias("b")
     apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
-    met = a.join(b, apart & close("a.profile", "b.profile", similarity))
-    return joined.union(confirmed(met.select("a.node", F.col("b.node").alias("end")), different, similarity))
+    return joined.union(confirmed(a.join(b, apart).select("a.node", F.col("b.node").alias("end")), coded, similarity))
 
 
-def confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def confirmed(pairs: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
     """The pairs of nodes whose lines differ in few enough words, as ``a`` and ``b``."""
     a, b = pairs.columns
-    pairs = cut_lineage(pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
-    wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "compared-lines")
-    found = lines.join(wanted, "node", "left_semi")
-    coded = found.select("node", F.size("words").alias("words"), word_codes("words").alias("codes"))
-    coded = cut_lineage(coded)
+    pairs = pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
     both = pairs.join(coded.toDF("a", "words_a", "codes_a"), "a").join(coded.toDF("b", "words_b", "codes_b"), "b")
     allowed = allowed_edits(F.greatest("words_a", "words_b"), similarity)
     fitting = both.withColumn("allowed", allowed).where("abs(words_a - words_b) <= allowed")
     return cut_lineage(fitting.where("levenshtein(codes_a, codes_b, allowed) >= 0").select("a", "b"))
 
 
-def word_codes(words: str) -> Column:
-    """A string with one character for each word, from 15 bits of the word's hash, so that an
-    edit distance of characters counts words."""
-    code = F.transform(words, lambda w: F.lpad(F.hex(F.xxhash64(w).bitwiseAND(F.lit(0x7FFF))), 4, "0"))
-    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
-
-
 def remove_repeated_lines(docs: DataFrame, min_letters: int = 10, min_docs: int = 5, similarity: float = 0.8) -> DataFrame:
     """``docs`` with each repeated line left only where it occurs first, by doc_id and place.
 
