@@ -6,8 +6,8 @@ linked lines the first occurrence stays. All of it is column expressions and joi
 
 Lines meet if they share two of their ``RARE`` rarest words, taking long words for rare. By the
 pigeonhole principle, lines up to RARE - 2 edits apart always do. Lines long enough for more edits
-also meet if they share a run of ``RUN`` words among the ``RUNS`` of theirs with the smallest hashes,
-which nearly all within the limit do. Texts don't travel: a line is compared by a string that has
+also meet if they share a run of ``RUN`` words among the ``RUNS`` of theirs with the smallest hashes or
+two of the three rarest words, which nearly all within the limit do. Texts don't travel: a line is compared by a string that has
 one character for each word.
 
 Many edited copies of one line meet in the same sets. Each set is first compared with two of
@@ -75,7 +75,7 @@ def line_keys(hashes: Column) -> Column:
     starts = F.sequence(F.lit(0), F.size(hashes) - RUN)
     runs = F.transform(starts, lambda i: F.xxhash64(*(F.get(hashes, i + k) for k in range(RUN))))
     few = F.slice(F.array_sort(F.array_distinct(runs)), 1, RUNS)
-    return F.when(F.size(hashes) < 5 * (RARE - 1), pairs).otherwise(F.concat(pairs, few))
+    return F.when(F.size(hashes) < 5 * (RARE - 1), pairs).otherwise(F.concat(F.slice(pairs, 1, 3), few))
 
 
 def word_codes(hashes: Column) -> Column:
@@ -103,14 +103,16 @@ def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
 
     near = members.select("node", F.explode(F.array("first", "last")).alias("end")).where("node <> end")
     joined = confirmed(near, coded, similarity)
-    labelled = members.select("key", "node").join(connected_components(joined), "node", "left")
-    labelled = cut_lineage(labelled.withColumn("component", F.coalesce("component", "node")))
+    known = coded.select("node", "words").join(connected_components(joined), "node", "left")
+    known = stored(known.withColumn("component", F.coalesce("component", "node")), "joined-lines")
+    labelled = cut_lineage(members.select("key", "node").join(known, "node"))
     sizes = labelled.groupBy("key", "component").count()
     largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
     open_sets = labelled.join(largest.where("groups > 1"), "key")
     a, b = open_sets.where("component <> largest").alias("a"), open_sets.alias("b")
     apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
-    return joined.union(confirmed(a.join(b, apart).select("a.node", F.col("b.node").alias("end")), coded, similarity))
+    fits = F.abs(F.col("a.words") - F.col("b.words")) <= allowed_edits(F.greatest("a.words", "b.words"), similarity)
+    return joined.union(confirmed(a.join(b, apart & fits).select("a.node", F.col("b.node").alias("end")), coded, similarity))
 
 
 def confirmed(pairs: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
