@@ -60,3 +60,31 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "a b c d e f g")], "item_id long, text string")
     assert find_leaks(none, items).count() == 0
     assert find_leaks(items.toDF("doc_id", "text"), none.toDF("item_id", "text")).count() == 0
+
+
+def test_copies_with_capitals_of_other_alphabets(spark):
+    items = {1: "МОСКВА СТОЛИЦА РОССИИ И КРУПНЕЙШИЙ ГОРОД СТРАНЫ", 2: "Über Ästen Öffnen sich die Äpfel im Überfluss der Ähren"}
+    docs = spark.createDataFrame([(k, f"before it {text} after it") for k, text in items.items()], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.score) for r in found) == [(1, 1, 1.0), (2, 2, 1.0)]
+
+
+def test_recall_by_edit_rate_against_all_alignments(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(2, 7)))
+    items = [[word() for _ in range(rng.randint(25, 50))] for _ in range(40)]
+    docs = []
+    for rate in (0.0, 0.1, 0.2):
+        for item in items:
+            copy = [word() if rng.random() < rate else w for w in item]
+            docs.append([word() for _ in range(20)] + copy + [word() for _ in range(20)])
+    every = {(i, i % 40) for i, doc in enumerate(docs) if align(doc, items[i % 40]) >= 0.6}
+    found = find_leaks(
+        spark.createDataFrame([(i, " ".join(doc)) for i, doc in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string"),
+    )
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert got <= every and len(every) > 100
+    for first in (0, 40, 80):
+        own = {pair for pair in every if first <= pair[0] < first + 40}
+        assert len(got & own) >= 0.9 * len(own)

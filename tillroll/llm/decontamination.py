@@ -58,11 +58,12 @@ def _coded(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, int]]:
             yield codes[first:last], found, first
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, seed_words: int = 5, min_score: float = 0.6) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, seed_words: int = 4, min_score: float = 0.6) -> DataFrame:
     """One row for each document (doc_id) and benchmark item (item_id) it holds: ``score``, the
     alignment's share of a full match, and ``word``, the place where the passage begins.
 
-    Case and white space don't matter. Null and empty texts on either side match nothing, nor
+    The case of A-Z and white space don't matter. With seeds of 4 words, a copy in which every fifth
+    word is another is still found. Null and empty texts on either side match nothing, nor
     do items of fewer than ``seed_words`` words. Repeated rows give one result; the best
     passage counts."""
     spark = docs.sparkSession
@@ -101,10 +102,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, seed_words: int = 5, min_score
     @F.arrow_udf("double")
     def aligned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in batches:
-            scores = [score(a.split(), b.lower().split()) for a, b in zip(left.to_pylist(), right.to_pylist())]
+            # As bytes, both sides have only A-Z lowered and are split at ASCII white space.
+            scores = [score(a.encode().split(), b.encode().lower().split()) for a, b in zip(left.to_pylist(), right.to_pylist())]
             yield pa.array(scores, pa.float64())
 
-    def score(passage: list[str], item: list[str]) -> float:
+    def score(passage: list[bytes], item: list[bytes]) -> float:
         held = set(passage)
         return align(passage, item) if sum(word in held for word in item) / len(item) >= min_score else 0.0
 
@@ -114,7 +116,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, seed_words: int = 5, min_score
     return best.agg(F.max("score").alias("score"), F.max_by("word", F.struct("score", -F.col("word"))).alias("word"))
 
 
-def align(passage: list[str], item: list[str]) -> float:
+def align(passage: list, item: list) -> float:
     """Smith-Waterman score of the best local alignment, as a share of the whole item's."""
     if not item or not passage:
         return 0.0
