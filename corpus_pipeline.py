@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, compression_quality, decontamination, line_dedup, queries, simhash
@@ -29,18 +29,32 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return line_dedup.remove_repeated_lines(docs)
 
 
+def as_rows(docs: DataFrame) -> DataFrame:
+    """``text`` with a number of its row in place of the doc_id, so that other texts under the same
+    or no doc_id are documents of their own."""
+    return docs.select(row_number().alias("doc_id"), "text")
+
+
+def row_number() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` but for those whose row number is in ``rows``."""
+    numbered = docs.withColumn("_row", row_number())
+    return numbered.join(rows.toDF("_row"), "_row", "left_anti").select(docs.columns)
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies, and all
-    documents without a doc_id."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, radius=3)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates()
+    """Keep one document of each group of near copies, and one of equal rows."""
+    groups = simhash.near_duplicates(as_rows(docs), shingle_words=3, radius=3)
+    return without(docs, groups.where("doc_id <> component_id").select("doc_id")).dropDuplicates()
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = decontamination.find_leaks(as_rows(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return without(docs, leaks.select("doc_id").distinct())
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
