@@ -1,11 +1,43 @@
-"""Exit codes of the load command."""
+"""The load command: exit codes, run log, and tables that a failed load leaves alone."""
 
 from __future__ import annotations
 
+import pytest
+
 from tillroll.__main__ import main
+from tillroll.plans import warehouse
+from tillroll.plans.store import Warehouse
+from tillroll.schemas import WAREHOUSE_TABLES
+from tillroll.sources.tables import read_inputs
+
+
+def counts(spark, root: str) -> dict[str, int]:
+    return {r.TableName: r.RowCount for r in Warehouse(spark, root).row_counts(list(WAREHOUSE_TABLES)).collect()}
+
+
+def test_exit_codes_run_log_and_error(spark, tables_dir, scratch, capsys):
+    root = f"{scratch}/warehouse"
+    assert main([tables_dir, root]) == 0
+    first = counts(spark, root)
+    assert first["fact_sales"] > 0
+    assert main([tables_dir, root]) == 0
+    assert main([tables_dir, root, "--holidays", f"{scratch}/missing"]) == 1
+    assert "missing" in capsys.readouterr().err
+    assert counts(spark, root) == first
+    log = sorted(r.value for r in spark.read.text(f"{root}/run_log").collect())
+    assert [line.split(" ")[1] for line in log] == ["SUCCESS", "SUCCESS", "FAILED"]
+
+
+def test_a_load_stopped_half_way_changes_no_table(spark, tables_dir, scratch, monkeypatch):
+    root, inputs = f"{scratch}/warehouse", read_inputs(spark, tables_dir)
 
+    def fail(*_):
+        raise RuntimeError("stopped")
 
-def test_a_load_that_works_exits_with_zero_and_a_failed_one_does_not(spark, tables_dir, scratch):
-    assert main([tables_dir, f"{scratch}/warehouse"]) == 0
-    assert spark.read.parquet(f"{tables_dir}/order_lines.parquet").count() > 0  # the session stays usable
-    assert main([f"{scratch}/missing", f"{scratch}/other"]) == 1
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse, "refresh_summaries", fail)  # facts and dimensions are written by then
+        with pytest.raises(RuntimeError, match="stopped"):
+            warehouse.load_warehouse(spark, inputs, root)
+    assert set(counts(spark, root).values()) == {0}
+    loaded = warehouse.load_warehouse(spark, inputs, root).count()
+    assert counts(spark, root)["fact_sales"] == loaded > 0

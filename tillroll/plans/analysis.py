@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.files import matches_glob
-from tillroll.operators import corrections, customers, uploads
+from tillroll.operators import corrections, customers, holidays, sketches, uploads, variants
 from tillroll.operators.staging import stage_sales
 from tillroll.plans.store import Warehouse
-from tillroll.plans.warehouse import CALENDAR_END, CALENDAR_START, plan_full_load
+from tillroll.plans.warehouse import CALENDAR_END, CALENDAR_START, plan_full_load, replaced
 from tillroll.schemas import STAGED_LINE
 from tillroll.session import cut_lineage, scratch_path
 from tillroll.sources.tables import read_inputs
@@ -78,3 +78,30 @@ def load_upload_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All lines of the uploaded files, split and checked."""
     lines = spark.read.parquet(f"{tables_dir}/upload_lines.parquet")
     return load_upload_files(lines, scratch_path(spark, "uploads"))
+
+
+def name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of one name that split its sales, after a full load."""
+    plan, _ = plan_full_load(spark, read_inputs(spark, tables_dir), numbered=False)
+    return variants.name_variants(plan.new_facts, plan.categories)
+
+
+def order_count_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct orders of any period, region and category, from one stored summary by month."""
+    plan, calendar = plan_full_load(spark, read_inputs(spark, tables_dir), numbered=False)
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"), schemas={"order_sketches": sketches.ORDER_SKETCHES})
+    return sketches.order_counts(replaced(wh, "order_sketches", sketches.order_sketches(plan.new_facts, calendar, plan.categories)))
+
+
+def price_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical prices and discounts by month and year, from one stored summary by month."""
+    plan, calendar = plan_full_load(spark, read_inputs(spark, tables_dir), numbered=False)
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"), schemas={"price_sketches": sketches.PRICE_SKETCHES})
+    return sketches.price_quantiles(replaced(wh, "price_sketches", sketches.price_sketches(plan.new_facts, calendar, plan.categories)))
+
+
+def stale_holiday_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts whose holiday entered the calendar after they were stored."""
+    inputs = read_inputs(spark, tables_dir)
+    plan, _ = plan_full_load(spark, inputs)
+    return holidays.stale_holiday_flags(plan.new_facts, inputs.landed_files, holidays.holiday_versions(inputs.holiday_dates))

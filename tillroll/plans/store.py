@@ -10,6 +10,9 @@ its own partial output. This assumes one writer at a time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +28,8 @@ class Warehouse:
     The commit log is a folder of empty marker files named
     ``<sequence>.<table>.<kind>.<version>[.<tag>]``; creating a file is atomic on the
     file systems a cluster shares (HDFS, object stores with atomic create), and
-    listing the folder gives the whole log without running a Spark job.
+    listing the folder gives the whole log without running a Spark job. Changes published
+    ``together`` share one file, ``<sequence>.together``, that lists their markers.
     """
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType] | None = None):
@@ -35,6 +39,7 @@ class Warehouse:
         if schemas:
             self.schemas.update(schemas)
         self._entries: list[tuple[int, str, str, int, int | None]] | None = None
+        self._unpublished: list[str] | None = None
 
     # -- commit log -------------------------------------------------------
     def _log_dir(self):
@@ -46,13 +51,14 @@ class Warehouse:
     def _log(self) -> list[tuple[int, str, str, int, int | None]]:
         if self._entries is None:
             fs, path = self._log_dir()
+            names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+            for name in [n for n in names if n.endswith(".together")]:
+                names += self.spark.read.text(f"{path}/{name}").first()[0].split(" ")
             entries = []
-            if fs.exists(path):
-                for status in fs.listStatus(path):
-                    parts = status.getPath().getName().split(".")
-                    if len(parts) in (4, 5) and parts[0].isdigit():
-                        tag = int(parts[4]) if len(parts) == 5 else None
-                        entries.append((int(parts[0]), parts[1], parts[2], int(parts[3]), tag))
+            for parts in (name.split(".") for name in names):
+                if len(parts) in (4, 5) and parts[0].isdigit():
+                    tag = int(parts[4]) if len(parts) == 5 else None
+                    entries.append((int(parts[0]), parts[1], parts[2], int(parts[3]), tag))
             self._entries = sorted(entries)
         return self._entries
 
@@ -76,12 +82,37 @@ class Warehouse:
     def _commit(self, table: str, version: int, kind: str, tag: int | None = None) -> None:
         log = self._log()
         seq = (log[-1][0] if log else 0) + 1
-        fs, path = self._log_dir()
-        jvm = self.spark.sparkContext._jvm
         name = f"{seq:012d}.{table}.{kind}.{int(version)}" + ("" if tag is None else f".{int(tag)}")
-        fs.create(jvm.org.apache.hadoop.fs.Path(path, name), False).close()
+        if self._unpublished is None:
+            fs, path = self._log_dir()
+            fs.create(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, name), False).close()
+        else:
+            self._unpublished.append(name)
         log.append((seq, table, kind, int(version), tag))
 
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Publish all changes made inside in one step when they are complete, or none if one fails.
+        Until then only this object sees them."""
+        self._log()
+        self._unpublished = []
+        try:
+            yield
+            if self._unpublished:
+                fs, path = self._log_dir()
+                file = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+                name = self._unpublished[0].split(".")[0] + ".together"
+                out = fs.create(file(path, f"_{name}"), True)
+                out.write(bytearray(" ".join(self._unpublished).encode()))
+                out.close()
+                if not fs.rename(file(path, f"_{name}"), file(path, name)):
+                    raise OSError(f"cannot publish {path}/{name}")
+        except BaseException:
+            self._entries = None
+            raise
+        finally:
+            self._unpublished = None
+
     def snapshot_tag(self, table: str) -> int | None:
         """The tag committed with the table's visible snapshot (None when untagged or empty)."""
         state = self._state(table)

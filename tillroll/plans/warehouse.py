@@ -49,13 +49,54 @@ def plan_full_load(
     return plan, calendar
 
 
+def replaced(wh: Warehouse, table: str, df: DataFrame) -> DataFrame:
+    """The table with ``df`` as its new contents, published in one step."""
+    wh.replace(table, df)
+    return wh.read(table)
+
+
+def fresh_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, scratch_path(spark, "warehouse"), schemas=RUN_LOG_SCHEMAS)
+
+
+def store_violations(wh: Warehouse, inputs: Inputs) -> DataFrame:
+    """Keep the violations of all loader files as the quarantine table."""
+    return replaced(wh, "load_quarantine", validation.validate_sales_files(inputs.order_lines, CALENDAR_START, CALENDAR_END))
+
+
+def store_calendar(wh: Warehouse, inputs: Inputs) -> DataFrame:
+    """Replace the calendar dimension with one that has its holiday flags set."""
+    return replaced(wh, "dim_time", flagged_calendar(wh.spark, inputs.holiday_dates, CALENDAR_START, CALENDAR_END))
+
+
+def store_categories(wh: Warehouse, inputs: Inputs) -> DataFrame:
+    """Add the pairs that the category dimension lacks; stored keys never change."""
+    calendar = flagged_calendar(wh.spark, inputs.holiday_dates, CALENDAR_START, CALENDAR_END)
+    known = wh.read("dim_category") if wh.exists("dim_category") else None
+    plan = loading.plan_batch(
+        inputs.order_lines, loader_files(inputs.landed_files, "name"), calendar, CALENDAR_START, CALENDAR_END, known, numbered=False
+    )
+    return replaced(wh, "dim_category", cut_lineage(plan.categories))
+
+
+def store_monthly_summary(wh: Warehouse, inputs: Inputs) -> DataFrame:
+    """Overwrite the monthly summary with that of a full load."""
+    plan, calendar = plan_full_load(wh.spark, inputs, numbered=False)
+    return replaced(wh, "agg_monthly_sales", summaries.monthly_sales(plan.new_facts, calendar, plan.categories))
+
+
+def store_category_summary(wh: Warehouse, inputs: Inputs) -> DataFrame:
+    """Overwrite the category summary with that of a full load."""
+    plan, _ = plan_full_load(wh.spark, inputs, numbered=False)
+    return replaced(wh, "agg_category_sales", summaries.category_sales(plan.new_facts, plan.categories))
+
+
 # -- computed views of one full load ------------------------------------------
 
 
 def validate_sales_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Layout, number and calendar violations of every loader file."""
-    inputs = read_inputs(spark, tables_dir)
-    return validation.validate_sales_files(inputs.order_lines, CALENDAR_START, CALENDAR_END)
+    return store_violations(fresh_warehouse(spark), read_inputs(spark, tables_dir))
 
 
 def stage_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,8 +118,7 @@ def build_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The calendar with its holiday flags set from the holiday file."""
-    inputs = read_inputs(spark, tables_dir)
-    return flagged_calendar(spark, inputs.holiday_dates, CALENDAR_START, CALENDAR_END)
+    return store_calendar(fresh_warehouse(spark), read_inputs(spark, tables_dir))
 
 
 def validate_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,8 +138,7 @@ def order_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category dimension after a full load."""
-    plan, _ = plan_full_load(spark, read_inputs(spark, tables_dir), numbered=False)
-    return plan.categories
+    return store_categories(fresh_warehouse(spark), read_inputs(spark, tables_dir))
 
 
 def load_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,8 +161,7 @@ def load_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def agg_monthly_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly summary of a full load."""
-    plan, calendar = plan_full_load(spark, read_inputs(spark, tables_dir), numbered=False)
-    return summaries.monthly_sales(plan.new_facts, calendar, plan.categories)
+    return store_monthly_summary(fresh_warehouse(spark), read_inputs(spark, tables_dir))
 
 
 def approx_monthly_order_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,8 +172,7 @@ def approx_monthly_order_count_job(spark: SparkSession, tables_dir: str) -> Data
 
 def agg_category_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category summary of a full load."""
-    plan, _ = plan_full_load(spark, read_inputs(spark, tables_dir), numbered=False)
-    return summaries.category_sales(plan.new_facts, plan.categories)
+    return store_category_summary(fresh_warehouse(spark), read_inputs(spark, tables_dir))
 
 
 def report_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,7 +301,8 @@ def load_warehouse(
 ) -> DataFrame:
     """Load every loader file into the warehouse at ``root`` and refresh the summaries.
 
-    Steps, each published only when complete: clear staging; replace the holiday
+    Steps, published together when all are complete, so that a load that fails leaves every
+    table as it was: clear staging; replace the holiday
     dimension; build the calendar if it is empty and set its holiday flags;
     validate every file and keep the violations as a quarantine table (rejected
     files load nothing); add new categories; append the new facts after checking
@@ -274,12 +312,13 @@ def load_warehouse(
     same files changes no table. Returns the fact table.
     """
     wh = Warehouse(spark, root, schemas=RUN_LOG_SCHEMAS)
-    calendar = prepare_warehouse(wh, inputs.holiday_dates, start, end)
-    files = loader_files(inputs.landed_files, order)
-    plan = load_files(wh, inputs.order_lines, files, calendar, start, end)
-    refresh_summaries(wh, calendar)
-    wh.replace("load_audit", plan.audit)
-    wh.truncate("staging_sales")
+    with wh.together():
+        calendar = prepare_warehouse(wh, inputs.holiday_dates, start, end)
+        files = loader_files(inputs.landed_files, order)
+        plan = load_files(wh, inputs.order_lines, files, calendar, start, end)
+        refresh_summaries(wh, calendar)
+        wh.replace("load_audit", plan.audit)
+        wh.truncate("staging_sales")
     return wh.read("fact_sales")
 
 
