@@ -16,6 +16,8 @@ CASES = {
     "late_line_report": (analysis.late_line_report_job, sql.LATE_LINE_REPORT_SQL),
     "resend_corrections": (analysis.resend_corrections_job, sql.RESEND_CORRECTIONS_SQL),
     "merge_corrections": (analysis.merge_corrections_job, sql.MERGE_CORRECTIONS_SQL),
+    "holiday_uplift": (analysis.holiday_uplift_job, sql.HOLIDAY_UPLIFT_SQL),
+    "reconcile_study_sales": (analysis.reconcile_study_sales_job, sql.RECONCILE_STUDY_SALES_SQL),
 }
 
 

@@ -129,11 +129,11 @@ def facts_sharing_keys(existing_facts: DataFrame, candidates: DataFrame) -> Data
     return near.join(keys, null_safe_condition(near, keys, MATCH_KEY), "left_semi")
 
 
-def number_facts(classified: DataFrame, start: int = 1) -> DataFrame:
+def number_facts(classified: DataFrame, start: int = 1, line_order: str = "RowID") -> DataFrame:
     """Facts of the batch with ``SalesKey`` start, start+1, ... in load order
-    (file order, then RowID)."""
+    (file order, then ``line_order``)."""
     facts = classified.where(F.col("Fate") == FACT)
-    return dense_index(facts, ["LoadOrder", "RowID"], "SalesKey", start=start)
+    return dense_index(facts, ["LoadOrder", line_order], "SalesKey", start=start)
 
 
 def fact_rows(numbered: DataFrame, categories: DataFrame, calendar: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -228,6 +228,7 @@ def plan_batch(
     existing_facts: DataFrame | None = None,
     next_key: int | None = None,
     numbered: bool = True,
+    line_order: str | None = None,
 ) -> LoadPlan:
     """Plan the load of the given files (``SourceFile, LoadOrder``) into the warehouse.
 
@@ -237,7 +238,8 @@ def plan_batch(
     audit all read them. ``next_key`` is the first free SalesKey when the caller
     knows it; otherwise the stored facts are scanned for their largest key.
     Summaries and reports need no SalesKey: without ``numbered`` it stays null,
-    which saves the facts a sort and a stored copy.
+    which saves the facts a sort and a stored copy. ``line_order`` is a column of
+    ``lines`` that orders a file's facts instead of their row numbers.
     """
     from tillroll.operators.dimensions import new_categories as add_categories
     from tillroll.operators.staging import stage_lines
@@ -249,7 +251,8 @@ def plan_batch(
     violations = line_violations(batch_lines, calendar_start, calendar_end)
     rejected = cut_lineage(rejected_files(violations))
     accepted = batch_lines.join(rejected.withColumnRenamed("SourceFile", "source_file"), "source_file", "left_anti")
-    staged = order_staged(stage_lines(accepted).select(*FACT_SOURCE), batch_files)
+    keep = (line_order,) if line_order else ()
+    staged = order_staged(stage_lines(accepted, keep).select(*FACT_SOURCE, *keep), batch_files)
     classified = cut_lineage(classify_lines(staged, existing_facts))
     added = add_categories(classified.select("Category", "SubCategory", "LoadOrder"), existing_categories)
     added = cut_lineage(added)
@@ -263,7 +266,7 @@ def plan_batch(
         top = existing_facts.agg(F.max("SalesKey")).first()[0]
         start = (top or 0) + 1
     if numbered:
-        facts = number_facts(classified, start)
+        facts = number_facts(classified, start, line_order or "RowID")
     else:
         facts = classified.where(F.col("Fate") == FACT).withColumn("SalesKey", F.lit(None).cast("long"))
     new_facts = fact_rows(facts, categories, calendar, keep=("SourceFile", "LoadOrder", "RowID"))

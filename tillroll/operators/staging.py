@@ -12,12 +12,13 @@ from tillroll.operators.validation import loader_lines, rejected_files, validate
 from tillroll.schemas import STAGING_RENAMES
 
 
-def stage_lines(lines: DataFrame) -> DataFrame:
+def stage_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rename and type raw lines as staging rows plus ``DateKey`` and ``SourceFile``.
 
     Text stays as given (no trimming, nulls kept); amounts are rounded half away
     from zero to cents; quantity becomes an int. ``DateKey`` is null when the
-    order date is missing or names no real day.
+    order date is missing or names no real day. ``keep`` names further columns of
+    ``lines`` to pass on.
     """
     cols = []
     for old, new in STAGING_RENAMES:
@@ -33,21 +34,17 @@ def stage_lines(lines: DataFrame) -> DataFrame:
             cols.append(F.col(old).alias(new))
     cols.append(date_key(parse_order_date("order_date")).alias("DateKey"))
     cols.append(F.col("source_file").alias("SourceFile"))
-    return lines.select(*cols)
+    return lines.select(*cols, *keep)
 
 
 def accepted_lines(lines: DataFrame, violations: DataFrame) -> DataFrame:
     """Loader-file lines whose file has no violation."""
     rejected = rejected_files(violations).withColumnRenamed("SourceFile", "source_file")
-    return loader_lines(lines).join(F.broadcast(rejected), "source_file", "left_anti")
+    return loader_lines(lines).join(rejected, "source_file", "left_anti")
 
 
 def stage_sales(lines: DataFrame, calendar_start: str, calendar_end: str) -> DataFrame:
-    """Staging rows of every accepted loader file; repeated lines stay repeated.
-
-    The set of rejected files is at most the number of files, which is small
-    next to the lines, so it is broadcast to the anti join.
-    """
+    """Staging rows of every accepted loader file; repeated lines stay repeated."""
     violations = validate_sales_files(lines, calendar_start, calendar_end)
     return stage_lines(accepted_lines(lines, violations))
 

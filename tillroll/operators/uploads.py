@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import to_integer
 from tillroll.schemas import STAGING_RENAMES
 
+AMOUNTS = {"Sales", "Quantity", "Discount", "Profit"}
+
 # A comma and the field after it: quoted up to a comma or the line's end, or without a quote first.
 FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|(?!")[^,]*+)'
 
@@ -51,3 +53,17 @@ def mark_rejected_files(split: DataFrame) -> DataFrame:
     bad = split.where("Problem IS NOT NULL").select("FileName", F.lit(True).alias("rejected")).distinct()
     marked = split.join(bad, "FileName", "left").withColumn("FileRejected", F.coalesce("rejected", F.lit(False)))
     return marked.select("LineID", "FileName", "LineNo", "Problem", "FileRejected", *split.columns[4:])
+
+
+def as_sales_lines(split: DataFrame) -> DataFrame:
+    """Split lines in the layout of landed ones, so that the same checks and the same load take them.
+
+    Empty amounts become null, other empty fields stay empty text. ``malformed`` holds a line's
+    problem, ``line_id`` its place among all uploaded lines."""
+    fields = (F.nullif(F.col(new), F.lit("")) if new in AMOUNTS else F.col(new) for _, new in STAGING_RENAMES)
+    return split.select(
+        *(field.alias(old) for field, (old, _) in zip(fields, STAGING_RENAMES)),
+        F.col("FileName").alias("source_file"),
+        F.col("Problem").alias("malformed"),
+        F.col("LineID").alias("line_id"),
+    )

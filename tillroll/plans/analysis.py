@@ -1,5 +1,5 @@
-"""Analyses on top of the load: customers, sub-categories that sell together, late and corrected
-lines, and uploaded files. A DuckDB statement beside each job states its result."""
+"""Analyses on top of the load: customers, sub-categories that sell together, days around holidays,
+late and corrected lines, study against warehouse sales, and uploaded files."""
 
 from __future__ import annotations
 
@@ -7,10 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.files import matches_glob
-from tillroll.operators import corrections, customers, holidays, sketches, uploads, variants
+from tillroll.operators import corrections, customers, holidays, reconciliation, sketches, uploads, variants
+from tillroll.operators.files import loader_files
+from tillroll.operators.indexing import dense_index
 from tillroll.operators.staging import stage_sales
+from tillroll.operators.validation import rejected_files, validate_sales_files
 from tillroll.plans.store import Warehouse
-from tillroll.plans.warehouse import CALENDAR_END, CALENDAR_START, plan_full_load, replaced
+from tillroll.plans.warehouse import (
+    CALENDAR_END,
+    CALENDAR_START,
+    RUN_LOG_SCHEMAS,
+    last_load,
+    load_files,
+    load_warehouse,
+    plan_full_load,
+    refresh_summaries,
+    replaced,
+)
 from tillroll.schemas import STAGED_LINE
 from tillroll.session import cut_lineage, scratch_path
 from tillroll.sources.tables import read_inputs
@@ -80,6 +93,48 @@ def load_upload_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_upload_files(lines, scratch_path(spark, "uploads"))
 
 
+def load_uploads_to_warehouse(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Take uploaded files, given as text ``lines``, into a loaded warehouse. Returns the new facts.
+
+    The files go through the checks and the rules of landed ones, by name; a file with a damaged
+    line is rejected like one that breaks the layout. Facts of a file are numbered in the order of
+    its lines. All tables are published together, and a second run adds nothing."""
+    sales = cut_lineage(uploads.as_sales_lines(uploads.split_upload_lines(lines)))
+    names = sales.select(F.col("source_file").alias("SourceFile")).distinct()
+    files = dense_index(names, ["SourceFile"], "LoadOrder").withColumn("LoadOrder", F.col("LoadOrder").cast("int"))
+    before = last_load(wh)
+    with wh.together():
+        calendar = wh.read("dim_time")
+        plan = load_files(wh, sales, files, calendar, line_order="line_id")
+        if last_load(wh) > before:
+            refresh_summaries(wh, calendar)
+        wh.replace("load_audit", plan.audit)
+        wh.truncate("staging_sales")
+    return wh.read_loads("fact_sales", before, last_load(wh))
+
+
+def load_uploads_to_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts that the uploaded files add to a warehouse with all landed files."""
+    root = scratch_path(spark, "warehouse")
+    load_warehouse(spark, read_inputs(spark, tables_dir), root)
+    lines = spark.read.parquet(f"{tables_dir}/upload_lines.parquet")
+    return load_uploads_to_warehouse(Warehouse(spark, root, schemas=RUN_LOG_SCHEMAS), lines)
+
+
+def holiday_uplift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales on the days around each holiday against ordinary days, after a full load."""
+    inputs = read_inputs(spark, tables_dir)
+    plan, calendar = plan_full_load(spark, inputs, numbered=False)
+    return holidays.holiday_uplift(plan.new_facts, calendar, inputs.holiday_dates)
+
+
+def reconcile_study_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales of the forecasting study and of a full load, with the gap split by cause."""
+    inputs = read_inputs(spark, tables_dir)
+    rejected = cut_lineage(rejected_files(validate_sales_files(inputs.order_lines, CALENDAR_START, CALENDAR_END)))
+    return reconciliation.reconcile_study_sales(inputs.order_lines, loader_files(inputs.landed_files), rejected)
+
+
 def name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spellings of one name that split its sales, after a full load."""
     plan, _ = plan_full_load(spark, read_inputs(spark, tables_dir), numbered=False)

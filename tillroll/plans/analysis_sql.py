@@ -75,3 +75,45 @@ MERGE_CORRECTIONS_SQL = load_sql(
   QUALIFY rank() OVER (PARTITION BY RowID ORDER BY landed_at DESC NULLS LAST, SourceFile DESC) = 1
 )"""
 )
+
+HOLIDAY_UPLIFT_SQL = load_sql(
+    """, named AS (
+  SELECT DISTINCT holiday AS Holiday, CAST(try_strptime(holiday_date, '%Y-%m-%d') AS DATE) AS Day
+  FROM holiday_dates WHERE regexp_full_match(holiday_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+),
+days AS (
+  SELECT c.FullDate, c.Year, c.Month, c.DayOfWeek, COALESCE(SUM(f.Sales), 0)::DOUBLE AS Sales
+  FROM calendar c LEFT JOIN facts f USING (DateKey) GROUP BY ALL
+),
+judged AS (
+  SELECT *, AVG(Sales) FILTER (NOT EXISTS (FROM named WHERE Day = FullDate)) OVER (PARTITION BY Year, Month, DayOfWeek) AS Normal
+  FROM days
+)
+SELECT Holiday, CAST(date_diff('day', Day, FullDate) AS INTEGER) AS DayOffset, COUNT(*) AS Days,
+  AVG(Sales) AS MeanSales, AVG(Normal) AS NormalSales, AVG(Sales) / NULLIF(AVG(Normal), 0) - 1 AS Uplift
+FROM named JOIN judged ON FullDate BETWEEN Day - 7 AND Day + 7
+WHERE Day IS NOT NULL AND Normal IS NOT NULL GROUP BY ALL"""
+)
+
+RECONCILE_STUDY_SALES_SQL = load_sql(
+    f""", dated AS (
+  SELECT l.*, ({order_date_of("order_date")}) AS Date, COALESCE({decimal_of("sales", 28, 4)}, 0) AS exact,
+    ({decimal_of("sales", 10, 2)}) AS rounded, f.LoadOrder, source_file IN (FROM rejected) AS refused,
+    category IS NULL OR sub_category IS NULL AS bare, regexp_full_match(source_file, 'sales_chunk_.*\\.csv') AS study
+  FROM lines l JOIN files f ON f.SourceFile = l.source_file
+),
+judged AS (
+  SELECT *, CASE WHEN refused THEN 'rejected' WHEN bare THEN 'bare'
+    WHEN LoadOrder > MIN(LoadOrder) FILTER (NOT refused AND NOT bare) OVER (PARTITION BY order_id, Date, rounded, customer_id)
+    THEN 'replayed' ELSE 'fact' END AS fate
+  FROM dated WHERE Date IS NOT NULL
+)
+SELECT Date, COALESCE(SUM(exact) FILTER (study), 0) AS StudySales,
+  COALESCE(SUM(rounded) FILTER (fate = 'fact'), 0) AS WarehouseSales,
+  COALESCE(SUM(exact) FILTER (study AND fate = 'rejected'), 0) AS RejectedSales,
+  COALESCE(SUM(exact) FILTER (study AND fate = 'bare'), 0) AS NoCategorySales,
+  COALESCE(SUM(exact) FILTER (study AND fate = 'replayed'), 0) AS ReplayedSales,
+  COALESCE(SUM(exact) FILTER (NOT study AND fate = 'fact'), 0) AS BackfillSales,
+  COALESCE(SUM(COALESCE(rounded, 0) - exact) FILTER (fate = 'fact'), 0) AS RoundingDiff
+FROM judged WHERE study OR fate = 'fact' GROUP BY Date"""
+)

@@ -238,6 +238,7 @@ def load_files(
     calendar: DataFrame,
     start: str = CALENDAR_START,
     end: str = CALENDAR_END,
+    line_order: str | None = None,
 ) -> loading.LoadPlan:
     """Load the given files (``SourceFile, LoadOrder``) on top of the stored
     categories and facts.
@@ -245,12 +246,21 @@ def load_files(
     Violations are checked for every line before anything is written; rejected
     files are kept in the quarantine table (added to earlier ones) and load
     nothing. Then new categories, then the new facts after their foreign-key
-    check, each published in one step.
+    check, each published in one step. Facts of a file are numbered by row number, or by
+    the column ``line_order`` of ``lines``.
     """
     existing_categories = wh.read("dim_category")
     existing_facts = wh.read("fact_sales") if wh.append_versions("fact_sales") else None
     plan = loading.plan_batch(
-        lines, files, calendar, start, end, existing_categories, existing_facts, next_key=_next_sales_key(wh)
+        lines,
+        files,
+        calendar,
+        start,
+        end,
+        existing_categories,
+        existing_facts,
+        next_key=_next_sales_key(wh),
+        line_order=line_order,
     )
     if plan.rejected.limit(1).count() > 0:
         quarantine = wh.read("load_quarantine").unionByName(plan.violations).distinct()
@@ -282,11 +292,12 @@ def refresh_summaries(wh: Warehouse, calendar: DataFrame) -> None:
     """Rewrite both summary tables from all stored facts."""
     facts = wh.read("fact_sales")
     categories = wh.read("dim_category")
-    wh.replace("agg_monthly_sales", summaries.monthly_sales(facts, calendar, categories), tag=_last_load(wh))
+    wh.replace("agg_monthly_sales", summaries.monthly_sales(facts, calendar, categories), tag=last_load(wh))
     wh.replace("agg_category_sales", summaries.category_sales(facts, categories))
 
 
-def _last_load(wh: Warehouse) -> int:
+def last_load(wh: Warehouse) -> int:
+    """Id of the newest load of facts, 0 if there is none."""
     loads = wh.append_versions("fact_sales")
     return loads[-1] if loads else 0
 
