@@ -55,11 +55,12 @@ def test_bit_planes_find_the_pairs_within_the_radius(radius):
         assert close_pairs(planes, len(values), step, radius).tolist() == expected
 
 
-def test_links_join_what_all_pairs_join(spark):
-    items = dict(enumerate(dict.fromkeys(near_numbers(300, 1))))
-    signed = [(i, x - 2**64 if x >> 63 else x) for i, x in items.items()]
-    nodes = spark.createDataFrame(signed, "node long, fingerprint long")
-    found = {r.node: r.component for r in connected_components(links(nodes, 3)).collect()}
+@pytest.mark.parametrize("tile", [20_000, 7])
+def test_links_join_what_all_pairs_join(spark, tile):
+    items = {x - 2**64 if x >> 63 else x: x for x in near_numbers(300, 1)}
+    items = {i: items[i] for i in sorted(items)}
+    nodes = spark.createDataFrame([(i,) for i in items], "fingerprint long")
+    found = {r.node: r.component for r in connected_components(links(nodes, 3, tile)).collect()}
     assert {i: found.get(i, i) for i in items} == plain_groups(items, 3)
 
 
@@ -83,6 +84,18 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_rows_without_id_link_others(spark):
+    base = " ".join(f"word{i}" for i in range(400))
+    texts = [" ".join(["new"] * k + [base]) for k in range(0, 40, 2)]
+    marks = {k: plain_fingerprint(t) for k, t in enumerate(texts)}
+    groups = plain_groups(marks, 3)
+    assert any(marks[k] != marks[groups[k]] for k in marks)
+    docs = spark.createDataFrame([(k if groups[k] == k else None, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates(docs).collect()
+    expected = [(marks[k], groups[k]) for k in marks]
+    assert sorted((r.fingerprint % 2**64, r.component_id) for r in found) == sorted(expected)
+
+
 def test_components_of_chains_and_odd_links(spark):
     links_ = [(i, i + 1) for i in range(40)] + [(60, 50), (50, 60), (50, 55), (7, 7), (None, 3), (99, 99)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links_, "a long, b long")).collect()}

@@ -28,6 +28,7 @@ from tillroll.llm.components import connected_components
 from tillroll.session import cut_lineage, ship_library
 
 BITS = 64
+TILE = 20_000  # fingerprints with a common key that are compared in one task
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -75,14 +76,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     """Every document with its ``fingerprint`` (long) and ``component_id``, the smallest
     doc_id of its group.
 
-    Rows with a null doc_id belong to the group of their fingerprint but never name it; a
-    group of such rows alone has a null component_id. Repeated rows stay repeated."""
+    Rows with a null doc_id link others like any row but never name a group; a group of such
+    rows alone has a null component_id. Repeated rows stay repeated."""
     marked = cut_lineage(fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint"))
-    nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    named = nodes.where("node IS NOT NULL")
-    groups = connected_components(links(named, radius))
-    labels = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    linked = nodes.join(connected_components(links(nodes, radius)).withColumnRenamed("node", "fingerprint"), "fingerprint")
+    names = linked.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = linked.join(names, "component").select("fingerprint", "component_id")
+    alone = nodes.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first").alias("component_id"))
+    return marked.join(alone, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def block_keys(fingerprint: Column, radius: int) -> Column:
@@ -94,16 +96,27 @@ def block_keys(fingerprint: Column, radius: int) -> Column:
     return F.array(*(F.xxhash64(F.lit(k), fingerprint.bitwiseAND(F.lit(mask))) for k, mask in enumerate(signed)))
 
 
-def links(nodes: DataFrame, radius: int) -> DataFrame:
-    """Links (``a``, ``b``) that join all ``nodes`` (node, fingerprint) within ``radius``
-    bits, directly or through others: of each set that shares a key, every node is linked
-    with the smallest that it can reach in the set."""
-    keyed = nodes.select("node", "fingerprint", F.explode(block_keys(F.col("fingerprint"), radius)).alias("key"))
+def links(nodes: DataFrame, radius: int, tile: int = TILE) -> DataFrame:
+    """Links (``a``, ``b``) that join all different fingerprints of ``nodes`` within ``radius``
+    bits, directly or through others: of each set that shares a key, every one is linked
+    with the smallest that it can reach in the set.
+
+    A key that more than ``tile`` fingerprints share is dealt out in tiles, and every two of
+    its tiles are a set of their own, so that no task has to hold more than two."""
+    keyed = nodes.select("fingerprint", F.explode(block_keys(F.col("fingerprint"), radius)).alias("key"))
+    shared = keyed.groupBy("key").count().where(F.col("count") > tile)
+    tiles = cut_lineage(shared.select("key", F.ceil(F.col("count") / tile).alias("tiles")))
+    small, large = keyed, None
+    if not tiles.isEmpty():
+        small = keyed.join(tiles, "key", "left_anti").select("fingerprint", "key")
+        own = F.pmod(F.xxhash64("fingerprint"), "tiles")
+        dealt = keyed.join(tiles, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        large = dealt.select("fingerprint", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("key"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
-            rows = np.array([batch.column(c).to_numpy() for c in ("key", "node", "fingerprint")])
+            rows = np.array([batch.column(c).to_numpy() for c in ("key", "fingerprint")])
             rows = np.concatenate([*held, rows], axis=1)
             # The last key may go on in the next batch.
             cut = np.searchsorted(rows[0], rows[0, -1]) if rows.shape[1] else 0
@@ -112,18 +125,19 @@ def links(nodes: DataFrame, radius: int) -> DataFrame:
         if held:
             yield _linked(held[0], radius)
 
-    by_key = keyed.repartition("key").sortWithinPartitions("key")
+    sets = small if large is None else small.union(large)
+    by_key = sets.repartition("key").sortWithinPartitions("key")
     return by_key.mapInArrow(compare, "a long, b long").distinct()
 
 
 def _linked(rows: np.ndarray, radius: int) -> pa.RecordBatch:
-    """Links among the nodes of each key; ``rows`` has key, node and fingerprint by key."""
+    """Links among the fingerprints of each key; ``rows`` has key and fingerprint by key."""
     a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     if rows.shape[1]:
-        key, node, fingerprint = rows
+        key, fingerprint = rows
         begins = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         size = np.diff(np.append(begins, len(key)))
-        group = np.arange(len(key))  # a row with a smaller node that each row is linked with, or itself
+        group = np.arange(len(key))  # a row with a smaller number that each row is linked with, or itself
         # Sets of about the same size are compared together, smallest first.
         for low in 2 ** np.arange(1, 1 + int(size.max()).bit_length()):
             chosen = np.repeat((size >= low) & (size < 2 * low), size)
@@ -142,13 +156,13 @@ def _linked(rows: np.ndarray, radius: int) -> pa.RecordBatch:
                     near = near[group[at[near]] != group[at[near + step]]]
                 for i, j in zip(at[near].tolist(), at[near + step].tolist()):
                     x, y = _root(group, i), _root(group, j)
-                    low, high = (x, y) if node[x] <= node[y] else (y, x)
+                    low, high = (x, y) if fingerprint[x] <= fingerprint[y] else (y, x)
                     group[high] = low
         while (group != group[group]).any():
             group = group[group]
-        joined = np.flatnonzero(node != node[group])
-        a.append(node[group[joined]])
-        b.append(node[joined])
+        joined = np.flatnonzero(fingerprint != fingerprint[group])
+        a.append(fingerprint[group[joined]])
+        b.append(fingerprint[joined])
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
 
