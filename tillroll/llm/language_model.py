@@ -139,7 +139,9 @@ def places(hashes: np.ndarray, number: int) -> Iterator[np.ndarray]:
 
 
 def stored_counts(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The count of each hash as the filter tells it: 0, or the middle of its power of two."""
+    """The count of each hash as the filter tells it: 0, or the middle of its power of two.
+    Repeated hashes are looked up once."""
+    hashes, back = np.unique(hashes, return_inverse=True)
     part, level = part_of(hashes, len(bits)), np.zeros(len(hashes))
     alive, number = np.arange(len(hashes)), 1
     while len(alive):
@@ -149,7 +151,7 @@ def stored_counts(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         alive = alive[held]
         level[alive] = number
         number += 1
-    return np.where(level > 0, np.where(level > 1, 1.5, 1.0) * 2.0 ** (level - 1), 0.0)
+    return np.where(level > 0, np.where(level > 1, 1.5, 1.0) * 2.0 ** (level - 1), 0.0)[back]
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, strength: float = 200.0) -> DataFrame:
