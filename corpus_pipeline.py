@@ -2,14 +2,16 @@
 
 Each stage takes all documents that the one before kept and returns those that it keeps, with
 the columns of ``documents``; the last one adds their token ids. ``run`` stores every
-stage's result in the session's shared folder (``spark.checkpoint.dir``).
+stage's result in the session's shared folder (``spark.checkpoint.dir``), ``report`` also counts
+what each of them kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, compression_quality, decontamination, line_dedup, queries, simhash
@@ -73,11 +75,40 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages on the documents of a folder of tables."""
+def stored_stages(spark: SparkSession, sf_dir: str) -> list[tuple[str, DataFrame]]:
+    """The documents of a folder of tables and what each stage left of them, as stored."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    results = [("documents", docs)]
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+        results.append((name, docs))
+    return results
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages on the documents of a folder of tables."""
+    return stored_stages(spark, sf_dir)[-1][1]
+
+
+def count_by_stage(results: list[tuple[str, DataFrame]]) -> DataFrame:
+    """``docs`` and ``words`` of every language and source in each result, and ``docs_left``, the
+    share of the result before. A group that a stage drops altogether stays with zeros."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0))
+    counts = [
+        docs.groupBy("lang", "source").agg(F.count("*").alias("docs"), F.sum(words).alias("words")).withColumn("step", F.lit(step))
+        for step, (_, docs) in enumerate(results)
+    ]
+    steps = F.explode(F.sequence(F.lit(0), F.lit(len(results) - 1)))
+    zeros = results[0][1].select("lang", "source").distinct().select("lang", "source", F.lit(0).alias("docs"), F.lit(0).alias("words"), steps.alias("step"))
+    total = reduce(DataFrame.union, counts, zeros).groupBy("lang", "source", "step").agg(F.sum("docs").alias("docs"), F.sum("words").alias("words"))
+    before = F.lag("docs").over(Window.partitionBy("lang", "source").orderBy("step"))
+    names = F.array(*(F.lit(name) for name, _ in results))
+    left = F.when(before > 0, F.col("docs") / before)
+    return total.select("step", F.get(names, F.col("step")).alias("stage"), "lang", "source", "docs", "words", left.alias("docs_left"))
+
+
+def report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every stage keeps of each language and source, so that one that drops too much is seen."""
+    return count_by_stage(stored_stages(spark, sf_dir))

@@ -44,3 +44,21 @@ def test_leaks_go_without_other_texts_of_their_id(spark, tables_dir):
 def test_stages_take_an_empty_table(spark, tables_dir, name, stage):
     result = stage(spark, documents(spark, []), tables_dir)
     assert result.columns[:5] == ["doc_id", "text", "lang", "source", "n_chars"] and result.count() == 0
+
+
+def test_report_counts_what_each_stage_left(spark):
+    schema = "text string, lang string, source string"
+    first = [("a b\tc", "en", "web"), (None, "en", "web"), ("d", None, "web"), (" ", None, "web"), ("e f", "de", "news")]
+    results = [("documents", first), ("some", first[:1] + first[2:4]), ("none", [])]
+    found = corpus_pipeline.count_by_stage([(name, spark.createDataFrame(rows, schema)) for name, rows in results]).collect()
+    assert len(found) == 9 and {tuple(r) for r in found} == {
+        (0, "documents", None, "web", 2, 1, None),
+        (0, "documents", "de", "news", 1, 2, None),
+        (0, "documents", "en", "web", 2, 3, None),
+        (1, "some", None, "web", 2, 1, 1.0),
+        (1, "some", "de", "news", 0, 0, 0.0),
+        (1, "some", "en", "web", 1, 3, 0.5),
+        (2, "none", None, "web", 0, 0, 0.0),
+        (2, "none", "de", "news", 0, 0, None),
+        (2, "none", "en", "web", 0, 0, 0.0),
+    }
