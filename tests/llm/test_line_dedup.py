@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from tillroll.llm.line_dedup import remove_repeated_lines
+from pyspark.sql import functions as F
+
+from tillroll.llm.line_dedup import links_between, ranked_hash, remove_repeated_lines, word_codes
 
 LONG = " ".join(f"term{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(120))
 
@@ -108,3 +110,16 @@ def edits(a: list[str], b: list[str]) -> int:
         for j, y in enumerate(b, 1):
             last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
     return row[-1]
+
+
+def test_different_lines_with_a_common_phrase_leave_no_pairs(spark):
+    draw = random.Random(11)
+    words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(4000)]
+    lines = [draw.sample(words, 30) for _ in range(300)]
+    edited = [*lines[7][:12], "changed", *lines[7][13:]]
+    rows = [(i, len(line), " ".join(line)) for i, line in enumerate([*lines, edited])]
+    coded = spark.createDataFrame(rows, "node long, words int, line string")
+    coded = coded.select("node", "words", word_codes(F.transform(F.split("line", " "), ranked_hash)).alias("codes"))
+    # All lines meet in one set, none joined with another yet.
+    labelled = coded.select(F.lit(1).cast("long").alias("key"), "node", F.col("node").alias("component"))
+    assert [tuple(r) for r in links_between(labelled, coded, 0.8).collect()] in ([(7, 300)], [(300, 7)])

@@ -12,19 +12,29 @@ one character for each word.
 
 Many edited copies of one line meet in the same sets. Each set is first compared with two of
 its lines, which joins most of such copies; after that only lines that are not yet joined are
-compared with each other.
+compared with each other. They are compared where they meet, so that only lines that are similar
+leave the join; a set of very many lines is dealt out to several tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillroll.llm.arrays import text_bytes
 from tillroll.llm.components import connected_components
-from tillroll.session import cut_lineage, scratch_path
+from tillroll.session import cut_lineage, ship_library, stored
 
 RARE = 5
 RUN, RUNS = 4, 8
+# Lines of one set that a task compares with the whole set.
+TILE = 2_000
+PARITY = ["parity0", "parity1", "parity2", "parity3"]
 
 # Letters of scripts that put no spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese):
 # each counts as a word. Plain ranges are many times faster than the names of the scripts.
@@ -37,14 +47,6 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.translate(spaced, "123456789", "000000000"), r"[^\p{L}0\n]+", " ")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read again. Spark then knows its size and sends
-    a small table to all workers, which saves shuffling the texts it is joined with."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def numbered_lines(docs: DataFrame, min_letters: int, min_docs: int) -> DataFrame:
     """``row`` (doc_id and hash of the text), ``place`` in it, hash (``node``), word count, word codes and
     ``keys`` of every line that has at least ``min_letters`` letters and digits or is in at least
@@ -103,16 +105,57 @@ def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
 
     near = members.select("node", F.explode(F.array("first", "last")).alias("end")).where("node <> end")
     joined = confirmed(near, coded, similarity)
-    known = coded.select("node", "words").join(connected_components(joined), "node", "left")
+    known = coded.select("node").join(connected_components(joined), "node", "left")
     known = stored(known.withColumn("component", F.coalesce("component", "node")), "joined-lines")
-    labelled = cut_lineage(members.select("key", "node").join(known, "node"))
+    return joined.union(links_between(members.select("key", "node").join(known, "node"), coded, similarity))
+
+
+def links_between(labelled: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of components (``a``, ``b``) with similar lines in one set; ``labelled`` has the ``component``
+    of every ``node`` in the set of each ``key``."""
+    labelled = cut_lineage(labelled)
     sizes = labelled.groupBy("key", "component").count()
-    largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
-    open_sets = labelled.join(largest.where("groups > 1"), "key")
-    a, b = open_sets.where("component <> largest").alias("a"), open_sets.alias("b")
-    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
-    fits = F.abs(F.col("a.words") - F.col("b.words")) <= allowed_edits(F.greatest("a.words", "b.words"), similarity)
-    return joined.union(confirmed(a.join(b, apart & fits).select("a.node", F.col("b.node").alias("end")), coded, similarity))
+    largest = sizes.groupBy("key").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.count("*").alias("groups"),
+        F.ceil(F.sum("count") / TILE).alias("tiles"),
+    )
+    open_sets = labelled.join(largest.where("groups > 1").drop("groups"), "key").join(with_parity(coded), "node")
+    a = open_sets.where("component <> largest").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles")).alias("a")
+    b = open_sets.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("b")
+    same_set = (F.col("a.key") == F.col("b.key")) & (F.col("a.tile") == F.col("b.tile"))
+    apart = F.col("a.component") != F.col("b.component")
+    once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))
+    allowed = allowed_edits(F.greatest("a.words", "b.words"), similarity)
+    fits = F.abs(F.col("a.words") - F.col("b.words")) <= allowed
+    # An edit changes the parity of two codes at most. This is far cheaper than the edit distance.
+    unlike = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITY), F.lit(0))
+    may_fit = unlike <= 2 * allowed
+    near = F.call_function("levenshtein", F.col("a.codes"), F.col("b.codes"), allowed) >= 0
+    found = a.join(b, same_set & apart & once & fits & may_fit & near)
+    return cut_lineage(found.select(F.col("a.component").alias("a"), F.col("b.component").alias("b")).distinct())
+
+
+def with_parity(coded: DataFrame) -> DataFrame:
+    """``coded`` with 256 bits in the columns ``PARITY``: whether each word code occurs an odd number of times."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 4096):
+                part = batch.slice(start, 4096)
+                data, offsets = text_bytes(part["codes"])
+                # Codes from 128 take two bytes in UTF-8, of which the first is 0xC2 or 0xC3.
+                first = data >= 0xC2
+                high = np.append(False, data[:-1] == 0xC3)
+                row = np.repeat(np.arange(len(part)), np.diff(offsets))
+                place = (row * 256 + data + 64 * high)[~first]
+                odd = np.bincount(place, minlength=256 * len(part)).astype(np.uint8) & 1
+                planes = np.packbits(odd).view(np.int64).reshape(-1, len(PARITY))
+                yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(p) for p in planes.T)], [*part.schema.names, *PARITY])
+
+    ship_library(coded.sparkSession)
+    schema = T.StructType([*coded.schema, *(T.StructField(p, T.LongType()) for p in PARITY)])
+    return coded.mapInArrow(add, schema)
 
 
 def confirmed(pairs: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
