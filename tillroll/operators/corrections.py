@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import parse_order_date
 from tillroll.functions.files import LOADER_GLOB, matches_glob
 from tillroll.functions.numbers import to_decimal
+from tillroll.operators.shared_keys import key_hash, marked
+from tillroll.session import stored
 
 RESEND_GLOB = "sales*_resend.csv"
 
@@ -65,7 +67,15 @@ def current_lines(staged: DataFrame, landed: DataFrame) -> DataFrame:
     """For every RowID the different lines of the file that landed last among those that hold it.
 
     Ties in landing time go to the greater file name; a file that is not listed landed before
-    all others. Taking the same lines again, or in another order, changes nothing."""
+    all others. Taking the same lines again, or in another order, changes nothing. Only lines
+    whose RowID occurs more than once are shuffled."""
+    hashes = staged.groupBy("RowID").count().where("count > 1").select(key_hash(["RowID"]).alias("hash"))
+    tagged = marked(staged, ["RowID"], stored(hashes, "repeated-rows"), "_repeated")
+    once = tagged.where("NOT _repeated").drop("_repeated")
+    return once.unionByName(latest_versions(stored(tagged.where("_repeated").drop("_repeated"), "repeated-lines"), landed))
+
+
+def latest_versions(staged: DataFrame, landed: DataFrame) -> DataFrame:
     files = landed.select(F.col("file_name").alias("SourceFile"), "landed_at")
     holders = staged.select("RowID", "SourceFile").distinct().join(files, "SourceFile", "left")
     # Nulls are the smallest values of a struct's field.
